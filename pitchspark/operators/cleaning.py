@@ -82,13 +82,16 @@ def pitch_names(raw: DataFrame) -> DataFrame:
     )
 
 
-def clean_pitches(raw: DataFrame) -> DataFrame:
+def clean_pitches(raw: DataFrame, carry=()) -> DataFrame:
     """The whole ingest: raw export rows to clean pitches.
 
-    The date test comes first so that every row's date is parsed (and bad
-    text fails the job) before other tests can discard it.
+    ``carry`` names extra input columns (such as ids) kept in front of the
+    clean columns.  The date test comes first so that every row's date is
+    parsed (and bad text fails the job) before other tests can discard it.
     """
-    df = parse_game_date(project_columns(raw))
+    present = set(raw.columns)
+    df = raw.select(*carry, *[c for c in ANALYSIS_COLUMNS if c in present])
+    df = parse_game_date(df)
     for c in MEASUREMENTS:
         if c in df.columns:
             df = df.withColumn(c, F.nanvl(F.col(c), F.lit(None).cast("double")))
@@ -100,7 +103,7 @@ def clean_pitches(raw: DataFrame) -> DataFrame:
     df = with_outcome_flags(df)
     df = df.withColumn("pitch_name_clean", outcomes.pitch_name_clean(F.col("pitch_type")))
     df = df.withColumn("season", F.year("game_date"))
-    return df.select(*[c for c in CLEAN_COLUMNS if c in df.columns])
+    return df.select(*carry, *[c for c in CLEAN_COLUMNS if c in df.columns])
 
 
 def kept_raw_rows(raw: DataFrame) -> DataFrame:

@@ -74,10 +74,6 @@ def clean_pitches(spark: SparkSession, tables_dir: str) -> DataFrame:
     return loading.clean(spark, tables_dir)
 
 
-def pitch_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return cleaning.pitch_quarantine(loading.raw_pitches(spark, tables_dir))
-
-
 def raw_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cleaning.raw_quality_report(loading.raw_pitches(spark, tables_dir))
 
@@ -325,12 +321,6 @@ def pitches_for_players(spark: SparkSession, tables_dir: str, query: str | None
     return players.pitches_for_players(loading.clean(spark, tables_dir), found)
 
 
-def player_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return players.player_lookup(
-        loading.name_lookups(spark, tables_dir), loading.players(spark, tables_dir)
-    )
-
-
 # --- feed ------------------------------------------------------------------
 
 
