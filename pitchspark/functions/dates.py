@@ -14,20 +14,21 @@ MICROS_PER_DAY = 86_400_000_000
 
 
 def parse_game_date(c: Column, dtype: T.DataType) -> Column:
-    """The game date as a date; text that is not ``YYYY-MM-DD`` fails the job.
+    """The game date as a date; text that is not a date fails the job.
 
-    The failure is explicit rather than left to ANSI mode, so it holds under
-    any session setting.  A null stays null.
+    Uses Spark's built-in text-to-date cast (a hand-written parser, far
+    cheaper than a pattern formatter).  The failure is explicit rather than
+    left to ANSI mode, so it holds under any session setting; a null stays
+    null.
     """
     if isinstance(dtype, T.DateType):
         return c
     if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
         return F.to_date(c)
-    parsed = F.try_to_date(c, "yyyy-MM-dd")
-    return F.when(
-        c.isNotNull() & parsed.isNull(),
-        F.raise_error(F.concat(F.lit("game_date is not a date: "), c)),
-    ).otherwise(parsed).cast("date")
+    failure = F.when(
+        c.isNotNull(), F.raise_error(F.concat(F.lit("game_date is not a date: "), c))
+    ).cast("date")
+    return F.coalesce(c.try_cast("date"), failure)
 
 
 def in_season_window(d: Column, start=SEASON_START, end=SEASON_END) -> Column:
