@@ -26,7 +26,6 @@ from pyspark.sql import functions as F
 
 from pitchspark.functions import outcomes
 from pitchspark.functions import sql_text as S
-from pitchspark.functions.rounding import exact_sum
 from pitchspark.functions.text import pitch_option_label
 from pitchspark.operators import arsenal, counts, matchups, quality, summary
 from pitchspark.operators.arsenal import metrics_sql
@@ -113,44 +112,13 @@ def request_summary_kpis(requests: DataFrame, clean: DataFrame) -> DataFrame:
     Game days travel as the set of dates per cell (at most the days of one
     season), so distinct days per request need no per-pitch rows.
     """
-    cells = clean.groupBy(*KEYS, "stand", "pitch_type", "pitch_name_clean").agg(
-        F.count(F.lit(1)).alias("count"),
-        F.count_if("is_swing").alias("swings"),
-        F.count_if("is_whiff").alias("whiffs"),
-        exact_sum(F.col("release_speed")).alias("speed_sum"),
-        F.count("release_speed").alias("speed_n"),
-        F.collect_set("game_date").alias("days"),
-    )
+    cells = summary.type_rows(clean, (*KEYS, "stand"))
     joined = _attach(valid_requests(requests, clean), cells)
     types = joined.groupBy(*RID, "pitch_type", "pitch_name_clean").agg(
-        *[F.sum(c).alias(c) for c in ("count", "swings", "whiffs", "speed_sum", "speed_n")]
-    )
-    totals = types.groupBy(*RID).agg(
-        F.sum("count").alias("total_pitches"),
-        F.count(F.lit(1)).alias("unique_pitch_types"),
-        F.sum("swings").alias("swings"),
-        F.sum("whiffs").alias("whiffs"),
-    )
-    games = joined.groupBy(*RID).agg(
-        F.size(F.array_distinct(F.flatten(F.collect_list("days")))).cast("long").alias(
-            "total_games"
-        )
-    )
-    return (
-        totals.join(summary.primary_from_types(types, RID), list(RID))
-        .join(games, list(RID))
-        .select(
-            *RID,
-            "total_pitches",
-            "unique_pitch_types",
-            summary.overall_whiff_rate(F.col("whiffs"), F.col("swings")).alias(
-                "global_whiff_rate"
-            ),
-            "primary_pitch",
-            "primary_pitch_velo",
-            "total_games",
-        )
+        *[F.sum(c).alias(c) for c in ("count", "swings", "whiffs", "speed_sum", "speed_n")],
+        F.flatten(F.collect_list("days")).alias("days"),
     )
+    return summary.kpis_from_types(types, RID)
 
 
 def request_dominant_pitch(requests: DataFrame, clean: DataFrame) -> DataFrame:
