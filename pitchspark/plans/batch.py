@@ -23,6 +23,7 @@ from pitchspark.operators import (
     locations,
     matchups,
     players,
+    similarity,
     quality,
     reports,
     summary,
@@ -283,6 +284,10 @@ def approx_distinct_batters(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def similar_pitchers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return similarity.similar_pitchers(loading.clean(spark, tables_dir))
+
+
 # --- players ---------------------------------------------------------------
 
 
