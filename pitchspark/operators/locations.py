@@ -3,7 +3,7 @@
 The sample ranks each pitcher-season's points by a seeded hash of the row's
 values, so the same input, cap and seed give the same rows however the data
 is partitioned.  Equal rows share a hash and are interchangeable.  The cap
-keeps at most ``n`` rows per group through the salted two-stage ranking of
+keeps at most ``n`` rows per group through the two-level ranking of
 ``sampling.first_n_per_group``, so a pitcher with a third of all pitches never
 lands in a single task.
 """
@@ -66,9 +66,7 @@ def location_sample(
 ) -> DataFrame:
     """At most ``n`` points per pitcher-season, drawn without replacement, repeatably."""
     hashed = with_sample_hash(locations, seed, keys)
-    kept = first_n_per_group(
-        hashed, keys, sample_order(seed, keys), n, salt_from="_h", salt_buckets=salt_buckets
-    )
+    kept = first_n_per_group(hashed, keys, sample_order(seed, keys), n, salt_buckets=salt_buckets)
     return kept.drop("_h")
 
 

@@ -118,6 +118,12 @@ def _over_metrics(body: str) -> str:
     return _S.with_clean_and(f"metrics AS ({metrics_sql('pitch_ingest', 'pitcher, season')})", body)
 
 
+METRICS_TABLE_SQL = _over_metrics(
+    "SELECT pitcher, season, "
+    + ", ".join(f'{c} AS "{h}"' for c, h in METRICS_TABLE_HEADINGS.items())
+    + " FROM metrics"
+)
+
 USAGE_RANKING_SQL = _over_metrics("""
 SELECT pitcher, season, pitch_type, pitch_name_clean, count, uso_pct,
        printf('%.1f', uso_pct) || '%' AS label,

@@ -1,12 +1,14 @@
 """Exact, repeatable top-n per group that stays balanced when one group is huge.
 
 A plain ``row_number`` over a group sends the whole group to one task.  Here
-rows first get a salt taken from their own order hash, so a hot group is
-split over ``salt_buckets`` tasks; each keeps its first ``n`` rows, and a
-second ranking over the survivors (at most ``n * salt_buckets`` per group)
-picks the final ``n``.  The n smallest rows of a group are always among the
-n smallest of their salt bucket, so the result is exact.  With a literal
-``n`` Spark also limits each group map-side before the exchange.
+the ranking runs as a two-level tree.  Each input partition first keeps at
+most ``n`` rows per group (Spark's map-side group limit).  Rows are then
+ranked within (group, bucket), the bucket being the input partition number
+modulo ``salt_buckets``, so a group spread over many partitions is reduced by
+many tasks; a final ranking over the survivors (at most ``n * salt_buckets``
+per group) picks the first ``n``.  The first n rows of a group are always
+among the first n of whatever bucket holds them, so the result is exact and,
+the order being total, the same however the data is partitioned.
 """
 
 from __future__ import annotations
@@ -14,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_SALT_BUCKETS = 32
+DEFAULT_SALT_BUCKETS = 64
 
 
 def row_hash(seed: int, cols) -> Column:
@@ -28,19 +30,16 @@ def first_n_per_group(
     order_cols,
     n,
     *,
-    salt_from: str | None = None,
     salt_buckets: int = DEFAULT_SALT_BUCKETS,
 ) -> DataFrame:
     """Rows ranked first to n-th in each group by ``order_cols`` (a total order).
 
     ``n`` is an int or a Column evaluated per row (constant within a group).
-    ``salt_from`` names a well-mixed long column (such as a row hash) used to
-    spread a group over ``salt_buckets`` tasks before the final ranking.
+    With ``salt_buckets`` above 1 the ranking is done in two levels as above.
     """
     limit = F.lit(n) if isinstance(n, int) else n
-    if salt_from is not None and salt_buckets > 1:
-        salt = F.pmod(F.col(salt_from), F.lit(salt_buckets))
-        df = df.withColumn("_salt", salt)
+    if salt_buckets > 1:
+        df = df.withColumn("_salt", F.pmod(F.spark_partition_id(), F.lit(salt_buckets)))
         w1 = Window.partitionBy(*group_cols, "_salt").orderBy(*order_cols)
         df = df.withColumn("_rn", F.row_number().over(w1)).where(F.col("_rn") <= limit)
         df = df.drop("_rn", "_salt")

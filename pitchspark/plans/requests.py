@@ -21,7 +21,7 @@ always among the first points of their cells, so the result is exact.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitchspark.functions import outcomes
@@ -63,10 +63,19 @@ def request_validation(requests: DataFrame, clean: DataFrame) -> DataFrame:
     )
 
 
-def valid_requests(requests: DataFrame, clean: DataFrame) -> DataFrame:
-    """Usable requests with their filters: ``_side`` (null for all) and ``pitch_types``."""
-    checked = request_validation(requests, clean).where("valid").select("request_id")
-    return requests.join(checked, "request_id", "left_semi").select(
+def valid_requests(requests: DataFrame, clean: DataFrame, cells: DataFrame | None = None) -> DataFrame:
+    """Usable requests with their filters: ``_side`` (null for all) and ``pitch_types``.
+
+    A request is usable when its pitcher-season has at least 50 clean pitches.
+    Given ``cells`` (any per-key cells with a ``count`` column), the sizes come
+    from them, so the report and its gate share one scan of the pitches.
+    """
+    source = clean if cells is None else cells
+    weight = F.lit(1) if cells is None else F.col("count")
+    sizes = source.groupBy(*KEYS).agg(F.sum(weight).alias("_n")).where(
+        F.col("_n") >= quality.MIN_PITCHES
+    )
+    return requests.join(sizes.select(*KEYS), list(KEYS), "left_semi").select(
         "request_id",
         *KEYS,
         request_side(F.col("batter_hand")).alias("_side"),
@@ -88,20 +97,34 @@ def keeps(side: Column, types: Column, stand: Column, pitch_type: Column) -> Col
     return by_side & by_type
 
 
-def _attach(valid: DataFrame, cells: DataFrame, extra=()) -> DataFrame:
-    """Each request joined to the cells of its pitcher-season that it keeps."""
-    joined = valid.select("request_id", *KEYS, "_side", "pitch_types", *extra).join(
-        cells, list(KEYS)
+def _attach(requests: DataFrame, cells: DataFrame, extra=()) -> DataFrame:
+    """Each usable request joined to the cells of its pitcher-season that it keeps.
+
+    The gate is computed on the same rows: a request's pitch count is the sum
+    of ``count`` over all cells of its pitcher-season, before its filters, so
+    the pitches are scanned once for both the gate and the report.
+    """
+    asked = requests.select(
+        "request_id",
+        *KEYS,
+        request_side(F.col("batter_hand")).alias("_side"),
+        "pitch_types",
+        *extra,
+    )
+    joined = asked.join(cells, list(KEYS))
+    size = F.sum("count").over(Window.partitionBy("request_id"))
+    return (
+        joined.withColumn("_size", size)
+        .where(F.col("_size") >= quality.MIN_PITCHES)
+        .where(keeps(F.col("_side"), F.col("pitch_types"), F.col("stand"), F.col("pitch_type")))
+        .drop(*KEYS, "_side", "pitch_types", "_size")
     )
-    return joined.where(
-        keeps(F.col("_side"), F.col("pitch_types"), F.col("stand"), F.col("pitch_type"))
-    ).drop(*KEYS, "_side", "pitch_types")
 
 
 def request_pitch_metrics(requests: DataFrame, clean: DataFrame) -> DataFrame:
     """Arsenal table of each usable request; shares are of the selected pitches."""
     cells = arsenal.type_parts(clean, (*KEYS, "stand", "pitch_type", "pitch_name_clean"))
-    joined = _attach(valid_requests(requests, clean), cells)
+    joined = _attach(requests, cells)
     parts = arsenal.sum_parts(joined, (*RID, "pitch_type", "pitch_name_clean"))
     return arsenal.metrics_from_parts(parts, RID)
 
@@ -113,7 +136,7 @@ def request_summary_kpis(requests: DataFrame, clean: DataFrame) -> DataFrame:
     season), so distinct days per request need no per-pitch rows.
     """
     cells = summary.type_rows(clean, (*KEYS, "stand"))
-    joined = _attach(valid_requests(requests, clean), cells)
+    joined = _attach(requests, cells)
     types = joined.groupBy(*RID, "pitch_type", "pitch_name_clean").agg(
         *[F.sum(c).alias(c) for c in ("count", "swings", "whiffs", "speed_sum", "speed_n")],
         F.flatten(F.collect_list("days")).alias("days"),
@@ -128,7 +151,7 @@ def request_dominant_pitch(requests: DataFrame, clean: DataFrame) -> DataFrame:
         .groupBy(*KEYS, "stand", "balls", "strikes", "pitch_type", "pitch_name_clean")
         .agg(F.count(F.lit(1)).alias("count"))
     )
-    joined = _attach(valid_requests(requests, clean), cells)
+    joined = _attach(requests, cells)
     counted = joined.groupBy(*RID, "balls", "strikes", "pitch_type", "pitch_name_clean").agg(
         F.sum("count").alias("count")
     )
@@ -137,9 +160,9 @@ def request_dominant_pitch(requests: DataFrame, clean: DataFrame) -> DataFrame:
 
 def _request_matchups(requests: DataFrame, clean: DataFrame) -> DataFrame:
     cells = matchups.side_parts(clean, (*KEYS, "pitch_type", "pitch_name_clean", "stand"))
-    joined = _attach(valid_requests(requests, clean), cells, extra=("matchup_metric",))
-    metric = joined.select("request_id", "matchup_metric").distinct()
-    return matchups.matchup_from_parts(joined, RID).join(metric, "request_id")
+    joined = _attach(requests, cells, extra=("matchup_metric",))
+    # The chosen metric is constant per request, so it can ride along as a key.
+    return matchups.matchup_from_parts(joined, (*RID, "matchup_metric"))
 
 
 def request_matchup_metrics(requests: DataFrame, clean: DataFrame) -> DataFrame:
@@ -157,16 +180,22 @@ def request_matchup_pivot(requests: DataFrame, clean: DataFrame) -> DataFrame:
 
 
 def request_side_warning(requests: DataFrame, clean: DataFrame) -> DataFrame:
-    """For usable one-side requests, warn when that side has under 20 pitches."""
+    """For usable one-side requests, warn when that side has under 20 pitches.
+
+    Clean pitches face only L or R batters, so the two side counts also give
+    the pitcher-season's size for the gate: one pass over the pitches.
+    """
     sides = clean.groupBy(*KEYS).agg(
         F.count_if(F.col("stand") == "L").alias("_l"),
         F.count_if(F.col("stand") == "R").alias("_r"),
     )
-    one_side = valid_requests(requests, clean).where(F.col("_side").isNotNull())
-    joined = one_side.join(sides, list(KEYS), "left")
-    n = F.coalesce(
-        F.when(F.col("_side") == "L", F.col("_l")).otherwise(F.col("_r")), F.lit(0)
-    ).cast("long")
+    one_side = requests.select(
+        "request_id", *KEYS, request_side(F.col("batter_hand")).alias("_side")
+    ).where(F.col("_side").isNotNull())
+    joined = one_side.join(sides, list(KEYS)).where(
+        F.col("_l") + F.col("_r") >= quality.MIN_PITCHES
+    )
+    n = F.when(F.col("_side") == "L", F.col("_l")).otherwise(F.col("_r")).cast("long")
     return joined.select(
         "request_id",
         F.col("_side").alias("side"),
@@ -177,11 +206,14 @@ def request_side_warning(requests: DataFrame, clean: DataFrame) -> DataFrame:
 
 def request_pitch_catalog(requests: DataFrame, clean: DataFrame) -> DataFrame:
     """Code choices offered to each usable request, before its filters."""
-    catalog = clean.select(*KEYS, "pitch_type", "pitch_name_clean").distinct()
+    catalog = clean.groupBy(*KEYS, "pitch_type", "pitch_name_clean").agg(
+        F.count(F.lit(1)).alias("count")
+    )
+    joined = requests.select("request_id", *KEYS).join(catalog, list(KEYS))
+    size = F.sum("count").over(Window.partitionBy("request_id"))
     return (
-        valid_requests(requests, clean)
-        .select("request_id", *KEYS)
-        .join(catalog, list(KEYS))
+        joined.withColumn("_size", size)
+        .where(F.col("_size") >= quality.MIN_PITCHES)
         .select(
             "request_id",
             "pitch_type",
@@ -196,7 +228,9 @@ def request_locations(
 ) -> DataFrame:
     """Capped, repeatable plate-location samples for each usable request."""
     valid = valid_requests(requests, clean)
-    caps = valid.groupBy(*KEYS).agg(F.max("max_pitches").alias("_cap"))
+    # Per-cell cap: the largest asked of the pitcher-season by any request (a
+    # superset of the usable ones, so still exact) -- no pass over pitches.
+    caps = requests.groupBy(*KEYS).agg(F.max("max_pitches").alias("_cap"))
     located = clean.where(F.col("plate_x").isNotNull() & F.col("plate_z").isNotNull()).select(
         *KEYS, *LOCATION_COLUMNS, outcomes.outcome_class(F.col("description")).alias("_class")
     )
@@ -207,7 +241,6 @@ def request_locations(
         (*KEYS, "stand", "pitch_type", "_class"),
         order,
         F.col("_cap"),
-        salt_from="_h",
     ).drop("_cap")
     wanted = valid.select(
         "request_id",

@@ -72,10 +72,14 @@ def resolve_lookups(spark: SparkSession, tables_dir: str, out_path: str) -> None
     stores.write_table(resolved, out_path, sort_by=("lookup_id",))
 
 
+def raw_store(spark: SparkSession, tables_dir: str, store_path: str) -> stores.RawPitchStore:
+    """A raw store whose base is the export of ``tables_dir``, read in place."""
+    return stores.RawPitchStore(spark, store_path, export=table_path(tables_dir, "raw_pitches"))
+
+
 def merge_feed(spark: SparkSession, tables_dir: str, store_path: str) -> stores.RawPitchStore:
-    """Start a raw store from the export and upsert the whole feed as one batch."""
-    store = stores.RawPitchStore(spark, store_path)
-    store.create(loading.raw_pitches(spark, tables_dir))
+    """Upsert the whole feed, as one batch, into a raw store based on the export."""
+    store = raw_store(spark, tables_dir, store_path)
     store.upsert(loading.pitch_feed(spark, tables_dir), batch_id=0)
     return store
 
@@ -136,16 +140,14 @@ def feed_stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
 def feed_stream_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keep a raw store current from the feed stream; return the store afterwards."""
     out = fresh_dir(spark, "feed-raw")
-    store = stores.RawPitchStore(spark, f"{out}/store")
-    store.create(loading.raw_pitches(spark, tables_dir))
+    store = raw_store(spark, tables_dir, f"{out}/store")
     streams.upsert_feed(_feed_stream(spark, tables_dir), store, f"{out}/checkpoint")
     return store.current()
 
 
 def _keyed_stream(spark: SparkSession, tables_dir: str, compute, name: str) -> str:
     out = fresh_dir(spark, name)
-    store = stores.RawPitchStore(spark, f"{out}/store")
-    store.create(loading.raw_pitches(spark, tables_dir))
+    store = raw_store(spark, tables_dir, f"{out}/store")
     table = f"{out}/table"
     streams.initial_keyed(store, compute, table)
     hook = streams.refresh_keyed(store, compute, table)
