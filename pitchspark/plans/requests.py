@@ -145,13 +145,17 @@ def request_summary_kpis(requests: DataFrame, clean: DataFrame) -> DataFrame:
 
 
 def request_dominant_pitch(requests: DataFrame, clean: DataFrame) -> DataFrame:
-    """Leading code in each count for each usable request."""
-    cells = (
-        clean.where(F.col("balls").isNotNull() & F.col("strikes").isNotNull())
-        .groupBy(*KEYS, "stand", "balls", "strikes", "pitch_type", "pitch_name_clean")
-        .agg(F.count(F.lit(1)).alias("count"))
+    """Leading code in each count for each usable request.
+
+    Pitches with an unknown count stay in the cells until the gate has counted
+    them, and only then leave the shares.
+    """
+    cells = clean.groupBy(
+        *KEYS, "stand", "balls", "strikes", "pitch_type", "pitch_name_clean"
+    ).agg(F.count(F.lit(1)).alias("count"))
+    joined = _attach(requests, cells).where(
+        F.col("balls").isNotNull() & F.col("strikes").isNotNull()
     )
-    joined = _attach(requests, cells)
     counted = joined.groupBy(*RID, "balls", "strikes", "pitch_type", "pitch_name_clean").agg(
         F.sum("count").alias("count")
     )
