@@ -18,6 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -206,5 +207,22 @@ def filtered_report(requests: DataFrame, clean: DataFrame) -> DataFrame:
     return out
 
 
+def requested_pitches(requests: DataFrame, clean: DataFrame) -> DataFrame:
+    """The clean pitches of the requested pitcher-seasons, kept for reuse.
+
+    The sections of a report each read pitches; persisting this subset
+    (memory, spilling to disk; blocks lost with an executor are recomputed
+    from the lineage) costs one pass over the full table instead of one per
+    section.
+    """
+    asked = requests.select("pitcher", "season").distinct()
+    return clean.join(asked, ["pitcher", "season"], "left_semi").select(*clean.columns).persist(
+        StorageLevel.MEMORY_AND_DISK
+    )
+
+
 def filtered_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return filtered_report(loading.report_requests(spark, tables_dir), loading.clean(spark, tables_dir))
+    """Whole reports of every usable request, from one pass over the pitches."""
+    requests = loading.report_requests(spark, tables_dir)
+    subset = requested_pitches(requests, loading.clean(spark, tables_dir))
+    return filtered_report(requests, subset)
