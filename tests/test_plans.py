@@ -51,3 +51,9 @@ def test_store_reads_prune_seasons_and_push_pitcher(spark, small_dir, tmp_path):
     plan = plan_of(df)
     assert "PartitionFilters: [isnotnull(season" in plan and "season" in plan
     assert "EqualTo(pitcher,312847)" in plan
+
+
+def test_location_sample_limits_groups_before_each_exchange(spark, small_dir):
+    plan = plan_of(batch.location_sample(spark, small_dir))
+    assert plan.count("WindowGroupLimit") >= 3
+    assert "spark_partition_id" in plan or "SPARK_PARTITION_ID" in plan.upper()
