@@ -57,3 +57,11 @@ def test_location_sample_limits_groups_before_each_exchange(spark, small_dir):
     plan = plan_of(batch.location_sample(spark, small_dir))
     assert plan.count("WindowGroupLimit") >= 3
     assert "spark_partition_id" in plan or "SPARK_PARTITION_ID" in plan.upper()
+
+
+def test_command_line_lists_every_report():
+    from pitchspark.__main__ import report_jobs
+
+    jobs = report_jobs()
+    assert {"pitch_metrics", "filtered_report", "season_metrics_publish", "parse_game_date"} <= set(jobs)
+    assert "merge_feed" not in jobs and "most_asked_name" not in jobs
