@@ -187,7 +187,7 @@ def similar_pitchers(
     )
 
 
-# Reference SQL: every pair of a season compared (a test oracle for small data).
+# Reference SQL: every pair of a season compared (a check for small data only).
 SIMILAR_PITCHERS_SQL = """
 WITH pitch_ingest AS ({clean}),
 counts AS (SELECT season, pitcher, pitch_type, count(*) AS n FROM pitch_ingest GROUP BY ALL),
