@@ -227,39 +227,96 @@ def request_pitch_catalog(requests: DataFrame, clean: DataFrame) -> DataFrame:
     )
 
 
+# Levels of the sample hash: a row's level is floor(-log2 u), u its hash mapped
+# onto [0, 1) in hash order, so level >= k means u <= 2^-k (a prefix of the order).
+MAX_LEVEL = 64
+
+
+def hash_level(h) -> Column:
+    """Level of a signed 64-bit hash (higher level = earlier in hash order)."""
+    u = (h.cast("double") + 2.0**63) / 2.0**64
+    return (
+        F.when(u <= 0, F.lit(MAX_LEVEL))
+        .otherwise(F.least(F.lit(MAX_LEVEL), F.floor(-F.log2(u))))
+        .cast("int")
+    )
+
+
+def needed_level(n: Column, total: Column) -> Column:
+    """Deepest level whose prefix holds about twice a cap of ``n`` out of ``total``
+    rows, with room for chance (``5 sqrt(n)``); 0 (all rows) when few rows exist."""
+    share = F.least(F.lit(1.0), (n + F.sqrt(n) * 5 + 10) / total)
+    return F.floor(-F.log2(share)).cast("int")
+
+
 def request_locations(
     requests: DataFrame, clean: DataFrame, seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """Capped, repeatable plate-location samples for each usable request."""
+    """Capped, repeatable plate-location samples for each usable request.
+
+    Rows are ranked by a seeded hash of their values.  A request needing n of
+    its N rows reads only the hash levels holding about 2n of them: the levels
+    at or above k are a prefix of the hash order, so when they hold at least
+    n rows the first n are exact.  Row counts per cell and level tell, before
+    any row is fetched, whether a request's prefix is large enough; a request
+    whose prefix would fall short (rare) reads all its rows instead.  Each
+    request thus touches about twice its cap, however many pitches its
+    pitcher-season has, in one join and one window.
+    """
     valid = valid_requests(requests, clean)
-    # Per-cell cap: the largest asked of the pitcher-season by any request (a
-    # superset of the usable ones, so still exact) -- no pass over pitches.
-    caps = requests.groupBy(*KEYS).agg(F.max("max_pitches").alias("_cap"))
     located = clean.where(F.col("plate_x").isNotNull() & F.col("plate_z").isNotNull()).select(
         *KEYS, *LOCATION_COLUMNS, outcomes.outcome_class(F.col("description")).alias("_class")
     )
-    hashed = with_sample_hash(located.join(caps, list(KEYS)), seed, KEYS)
-    order = sample_order(seed, KEYS)
-    per_cell = first_n_per_group(
-        hashed,
-        (*KEYS, "stand", "pitch_type", "_class"),
-        order,
-        F.col("_cap"),
-    ).drop("_cap")
+    rows = with_sample_hash(located, seed, KEYS).withColumn("_level", hash_level(F.col("_h")))
+    cell = (*KEYS, "stand", "pitch_type", "_class")
+    levels = rows.groupBy(*cell, "_level").agg(F.count(F.lit(1)).alias("_rows"))
     wanted = valid.select(
         "request_id",
         *KEYS,
         "_side",
         "pitch_types",
         outcomes.classes_kept(F.col("result_filter")).alias("_classes"),
-        "max_pitches",
+        F.col("max_pitches").alias("_n"),
+    )
+    picked_cells = (
+        wanted.join(levels, list(KEYS))
+        .where(
+            keeps(F.col("_side"), F.col("pitch_types"), F.col("stand"), F.col("pitch_type"))
+            & F.array_contains(F.col("_classes"), F.col("_class"))
+        )
+        .select("request_id", *cell, "_level", "_rows", "_n")
+    )
+    per_request = picked_cells.groupBy("request_id", "_n").agg(
+        F.sum("_rows").alias("_total"),
+        F.collect_list(F.struct("_level", "_rows")).alias("_hist"),
     )
-    joined = wanted.join(per_cell, list(KEYS)).where(
-        keeps(F.col("_side"), F.col("pitch_types"), F.col("stand"), F.col("pitch_type"))
-        & F.array_contains(F.col("_classes"), F.col("_class"))
+    k = needed_level(F.col("_n"), F.col("_total"))
+    in_prefix = F.aggregate(
+        F.filter(F.col("_hist"), lambda e: e["_level"] >= F.col("_k")),
+        F.lit(0).cast("long"),
+        lambda acc, e: acc + e["_rows"],
+    )
+    plan = (
+        per_request.withColumn("_k", k)
+        .withColumn("_k", F.when(in_prefix >= F.least(F.col("_n"), F.col("_total")), F.col("_k")).otherwise(0))
+        .select("request_id", "_k")
+    )
+    probes = (
+        picked_cells.select("request_id", *cell, "_n")
+        .distinct()
+        .join(plan, "request_id")
+        .withColumnRenamed("_k", "_prefix")
+    )
+    # Each row is filed under every prefix 0..level it belongs to (two copies on
+    # average), so a request reads its prefix with one equi-join key per cell.
+    filed = rows.withColumn("_prefix", F.explode(F.sequence(F.lit(0), F.col("_level"))))
+    fetched = probes.join(filed, [*cell, "_prefix"])
+    ranked = Window.partitionBy("request_id").orderBy(*sample_order(seed, KEYS))
+    return (
+        fetched.withColumn("_rn", F.row_number().over(ranked))
+        .where(F.col("_rn") <= F.col("_n"))
+        .select("request_id", *LOCATION_COLUMNS)
     )
-    picked = first_n_per_group(joined, RID, order, F.col("max_pitches"))
-    return picked.select("request_id", *LOCATION_COLUMNS)
 
 
 # Reference SQL: requests joined straight to their clean pitches.  Simple and
