@@ -8,6 +8,7 @@ their files under the shared folder the cluster names in
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -35,10 +36,20 @@ def build_session(app_name: str = "pitchspark", master: str | None = None, **con
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared folder for checkpoints and job output."""
+    """The cluster's shared folder for checkpoints and job output.
+
+    Read from ``spark.checkpoint.dir``.  A local-mode session without one (a
+    single machine, so its temporary area is shared by all its tasks) gets a
+    new temporary folder, which is then recorded in the session; on a cluster
+    the setting is required.
+    """
     base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not base:
-        raise ValueError("spark.checkpoint.dir must name a shared folder")
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("spark.checkpoint.dir must name a folder shared by the cluster")
+        base = tempfile.mkdtemp(prefix="pitchspark-")
+        spark.conf.set("spark.checkpoint.dir", base)
+        spark.sparkContext.setCheckpointDir(base)
     return base.rstrip("/")
 
 
