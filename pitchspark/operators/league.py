@@ -22,7 +22,7 @@ from pitchspark.schema import KEYS
 DEFAULT_LEADERS = 10
 QUANTILES = (0.1, 0.5, 0.9)
 # Percentile sketch accuracy: rank error at most n / accuracy.
-QUANTILE_ACCURACY = 10_000
+QUANTILE_ACCURACY = 1_000
 # Relative standard deviation of the distinct-count sketch.
 DISTINCT_RSD = 0.01
 
