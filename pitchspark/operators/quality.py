@@ -90,14 +90,15 @@ def small_split_warning(clean: DataFrame, keys=KEYS) -> DataFrame:
 
 
 def repeated_pitch_audit(raw: DataFrame) -> DataFrame:
-    """Natural keys the export delivered more than once, with the number of copies."""
+    """Natural keys the export delivered more than once, with the number of copies.
+
+    Rows sharing a natural key are whole copies, so grouping by the key with
+    its pitcher and date forms the same groups; the only aggregate is a count,
+    which Spark runs as a hash aggregate rather than sorting every row.
+    """
     return (
-        raw.groupBy(*PITCH_KEY)
-        .agg(
-            F.count(F.lit(1)).alias("copies"),
-            F.first("pitcher").alias("pitcher"),
-            F.first("game_date").alias("game_date"),
-        )
+        raw.groupBy(*PITCH_KEY, "pitcher", "game_date")
+        .agg(F.count(F.lit(1)).alias("copies"))
         .where(F.col("copies") > 1)
         .select(*PITCH_KEY, "pitcher", "game_date", "copies")
     )
