@@ -16,6 +16,7 @@ MIN_PITCHES = 50
 MIN_SIDE_PITCHES = 20
 
 NO_DATA_MESSAGE = "No data found for this pitcher and season."
+NO_TYPE_COLUMN_MESSAGE = "The pitch data has no pitch_type column."
 OK_MESSAGE = "OK"
 SIDE_WORDS = {"L": "left-handed", "R": "right-handed"}
 
@@ -38,9 +39,18 @@ def validation_columns(pitch_count: Column) -> list[Column]:
 
 def sample_validation(raw: DataFrame) -> DataFrame:
     """Per pitcher and season seen in the raw export, whether enough pitches survive
-    cleaning.  One pass over the raw rows: a season with no clean rows reports 0."""
+    cleaning.  One pass over the raw rows: a season with no clean rows reports 0.
+    Data without a ``pitch_type`` column is reported unusable rather than failing."""
     dtype = raw.schema["game_date"].dataType
     d = dates.parse_game_date(F.col("game_date"), dtype)
+    if "pitch_type" not in raw.columns:
+        return raw.select("pitcher", F.year(d).alias("season")).distinct().select(
+            "pitcher",
+            "season",
+            F.lit(False).alias("valid"),
+            F.lit(NO_TYPE_COLUMN_MESSAGE).alias("message"),
+            F.lit(0).cast("long").alias("pitch_count"),
+        )
     kept = dates.in_season_window(d) & has_pitch_type(F.col("pitch_type")) & F.col(
         "stand"
     ).isin(*VALID_STANDS)

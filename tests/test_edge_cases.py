@@ -156,3 +156,11 @@ def test_bad_game_date_fails_the_job(spark):
     raw = raw_frame(spark, [pitch(game_date="not a date")])
     with pytest.raises(Exception, match="game_date is not a date"):
         cleaning.clean_pitches(raw).collect()
+
+
+def test_validation_of_data_without_pitch_types(spark):
+    raw = raw_frame(spark, [pitch()] * 60).drop("pitch_type")
+    (v,) = quality.sample_validation(raw).collect()
+    assert (v["valid"], v["pitch_count"], v["message"]) == (
+        False, 0, quality.NO_TYPE_COLUMN_MESSAGE
+    )
