@@ -146,8 +146,14 @@ def feed_stream_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _keyed_stream(spark: SparkSession, tables_dir: str, compute, name: str) -> str:
+    """Run a feed stream that keeps a per-pitcher-season table current.
+
+    The store gets a managed base partitioned by season (a one-time copy of
+    the export), so each micro-batch reads only the seasons it touches.
+    """
     out = fresh_dir(spark, name)
-    store = raw_store(spark, tables_dir, f"{out}/store")
+    store = stores.RawPitchStore(spark, f"{out}/store")
+    store.create(loading.raw_pitches(spark, tables_dir))
     table = f"{out}/table"
     streams.initial_keyed(store, compute, table)
     hook = streams.refresh_keyed(store, compute, table)
