@@ -30,8 +30,9 @@ DISTINCT_RSD = 0.01
 def league_pitch_type_summary(clean: DataFrame) -> DataFrame:
     """Per season and type: pitchers throwing it, pitches, share of the season,
     mean speed, whiff and called-strike rates."""
-    per_type = clean.groupBy("season", "pitch_type", "pitch_name_clean").agg(
-        F.count_distinct("pitcher").alias("pitchers"),
+    # Per pitcher first (combined map-side, so a hot pitcher ships one row per
+    # code and task), then per code: the pitcher count is a plain row count.
+    per_pitcher = clean.groupBy("season", "pitch_type", "pitch_name_clean", "pitcher").agg(
         F.count(F.lit(1)).alias("count"),
         F.count_if("is_swing").alias("_swings"),
         F.count_if("is_whiff").alias("_whiffs"),
@@ -39,6 +40,10 @@ def league_pitch_type_summary(clean: DataFrame) -> DataFrame:
         exact_sum(F.col("release_speed")).alias("_speed_sum"),
         F.count("release_speed").alias("_speed_n"),
     )
+    per_type = per_pitcher.groupBy("season", "pitch_type", "pitch_name_clean").agg(
+        F.count(F.lit(1)).alias("pitchers"),
+        *[F.sum(c).alias(c) for c in ("count", "_swings", "_whiffs", "_called", "_speed_sum", "_speed_n")],
+    )
     season_total = F.sum("count").over(Window.partitionBy("season"))
     return per_type.select(
         "season",
