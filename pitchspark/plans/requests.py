@@ -263,49 +263,59 @@ def request_locations(
     request thus touches about twice its cap, however many pitches its
     pitcher-season has, in one join and one window.
     """
-    valid = valid_requests(requests, clean)
-    located = clean.where(F.col("plate_x").isNotNull() & F.col("plate_z").isNotNull()).select(
-        *KEYS, *LOCATION_COLUMNS, outcomes.outcome_class(F.col("description")).alias("_class")
-    )
-    rows = with_sample_hash(located, seed, KEYS).withColumn("_level", hash_level(F.col("_h")))
+    located = F.col("plate_x").isNotNull() & F.col("plate_z").isNotNull()
+    tagged = with_sample_hash(
+        clean.select(
+            *KEYS, *LOCATION_COLUMNS, outcomes.outcome_class(F.col("description")).alias("_class")
+        ),
+        seed,
+        KEYS,
+    ).withColumn("_level", F.when(located, hash_level(F.col("_h"))))
     cell = (*KEYS, "stand", "pitch_type", "_class")
-    levels = rows.groupBy(*cell, "_level").agg(F.count(F.lit(1)).alias("_rows"))
-    wanted = valid.select(
+    # One pass over all clean pitches gives both the 50-pitch gate (every row)
+    # and the level histogram of located rows (unlocated rows have no level).
+    levels = tagged.groupBy(*cell, "_level").agg(F.count(F.lit(1)).alias("_rows"))
+    rows = tagged.where(located)
+    wanted = requests.select(
         "request_id",
         *KEYS,
-        "_side",
+        request_side(F.col("batter_hand")).alias("_side"),
         "pitch_types",
         outcomes.classes_kept(F.col("result_filter")).alias("_classes"),
         F.col("max_pitches").alias("_n"),
     )
+    size = F.sum("_rows").over(Window.partitionBy("request_id"))
     picked_cells = (
         wanted.join(levels, list(KEYS))
+        .withColumn("_size", size)
         .where(
-            keeps(F.col("_side"), F.col("pitch_types"), F.col("stand"), F.col("pitch_type"))
+            (F.col("_size") >= quality.MIN_PITCHES)
+            & F.col("_level").isNotNull()
+            & keeps(F.col("_side"), F.col("pitch_types"), F.col("stand"), F.col("pitch_type"))
             & F.array_contains(F.col("_classes"), F.col("_class"))
         )
         .select("request_id", *cell, "_level", "_rows", "_n")
     )
-    per_request = picked_cells.groupBy("request_id", "_n").agg(
+    # One row per request: its cap, its rows, and its (cell, level) histogram
+    # (bounded by codes x sides x classes x 65 levels).
+    per_request = picked_cells.groupBy("request_id", *KEYS, "_n").agg(
         F.sum("_rows").alias("_total"),
-        F.collect_list(F.struct("_level", "_rows")).alias("_hist"),
+        F.collect_list(F.struct("stand", "pitch_type", "_class", "_level", "_rows")).alias("_hist"),
     )
-    k = needed_level(F.col("_n"), F.col("_total"))
     in_prefix = F.aggregate(
         F.filter(F.col("_hist"), lambda e: e["_level"] >= F.col("_k")),
         F.lit(0).cast("long"),
         lambda acc, e: acc + e["_rows"],
     )
-    plan = (
-        per_request.withColumn("_k", k)
-        .withColumn("_k", F.when(in_prefix >= F.least(F.col("_n"), F.col("_total")), F.col("_k")).otherwise(0))
-        .select("request_id", "_k")
+    enough = in_prefix >= F.least(F.col("_n"), F.col("_total"))
+    cells_of = F.array_distinct(
+        F.transform(F.col("_hist"), lambda e: F.struct(e["stand"], e["pitch_type"], e["_class"]))
     )
     probes = (
-        picked_cells.select("request_id", *cell, "_n")
-        .distinct()
-        .join(plan, "request_id")
-        .withColumnRenamed("_k", "_prefix")
+        per_request.withColumn("_k", needed_level(F.col("_n"), F.col("_total")))
+        .withColumn("_prefix", F.when(enough, F.col("_k")).otherwise(F.lit(0)))
+        .select("request_id", *KEYS, "_n", "_prefix", F.explode(cells_of).alias("_c"))
+        .select("request_id", *KEYS, "_c.*", "_n", "_prefix")
     )
     # Each row is filed under every prefix 0..level it belongs to (two copies on
     # average), so a request reads its prefix with one equi-join key per cell.
