@@ -1,46 +1,16 @@
-"""Shared fixtures: a local Spark session, the table folders and a DuckDB checker.
-
-The folder holding ``sf0.001``, ``sf0.01`` and ``sf0.1`` comes from the
-``TEST_DATA_DIR`` environment variable.
-"""
+"""Fixtures: a local Spark session and the table folders."""
 
 from __future__ import annotations
 
-import datetime
-import math
 import os
-import tempfile
 
-import duckdb
 import pytest
-from pyspark.sql import SparkSession
-
-TABLES = ("raw_pitches", "pitch_feed", "players", "name_lookups", "report_requests")
-
-
-def data_root() -> str:
-    return os.environ["TEST_DATA_DIR"]
+from support import data_root, make_session
 
 
 @pytest.fixture(scope="session")
 def spark():
-    scratch = tempfile.mkdtemp(prefix="pitchspark-tests-")
-    session = (
-        SparkSession.builder.master("local[8]")
-        .appName("pitchspark-tests")
-        .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.ui.enabled", "false")
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.sql.adaptive.enabled", "true")
-        .config("spark.sql.optimizer.windowGroupLimitThreshold", "3000")
-        .config("spark.driver.memory", "8g")
-        .getOrCreate()
-    )
-    session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", f"{scratch}/checkpoints")
-    session.sparkContext.setCheckpointDir(session.conf.get("spark.checkpoint.dir"))
-    yield session
+    yield make_session()
 
 
 @pytest.fixture(scope="session")
@@ -56,48 +26,3 @@ def mid_dir() -> str:
 @pytest.fixture(scope="session")
 def odd_dir() -> str:
     return os.path.join(data_root(), "odd")
-
-
-def duck(tables_dir: str, tables=TABLES) -> duckdb.DuckDBPyConnection:
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for t in tables:
-        con.execute(
-            f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{tables_dir}/{t}.parquet')"
-        )
-    return con
-
-
-def _norm(v):
-    if isinstance(v, datetime.datetime) and v.tzinfo is not None:
-        return v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "NaN"
-        return round(v, 9)
-    if isinstance(v, (list, tuple)):
-        return tuple(_norm(x) for x in v)
-    if isinstance(v, dict):
-        return tuple(sorted((k, _norm(x)) for k, x in v.items()))
-    if hasattr(v, "asDict"):
-        return _norm(tuple(v))
-    return v
-
-
-def rows_of_spark(df):
-    return sorted((tuple(_norm(v) for v in r) for r in df.collect()), key=repr)
-
-
-def rows_of_sql(con, sql):
-    return sorted((tuple(_norm(v) for v in r) for r in con.execute(sql).fetchall()), key=repr)
-
-
-def assert_same_rows(df, con, sql, columns=None):
-    """The DataFrame holds the same multiset of rows as the SQL result."""
-    if columns is not None:
-        assert df.columns == list(columns), df.columns
-    got = rows_of_spark(df)
-    want = rows_of_sql(con, sql)
-    assert len(got) == len(want), (len(got), len(want))
-    for g, w in zip(got, want):
-        assert g == w, (g, w)

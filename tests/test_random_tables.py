@@ -7,7 +7,7 @@ import math
 
 import pytest
 from builders import raw_frame
-from conftest import assert_same_rows, duck
+from support import assert_same_rows, duck
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections import Counter
 
 import pytest
-from conftest import duck
+from support import duck
 
 from pitchspark.functions.sql_text import with_clean
 from pitchspark.plans import batch

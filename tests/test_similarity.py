@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 from builders import pitch, raw_frame
-from conftest import duck
+from support import duck
 
 from pitchspark.operators import cleaning, similarity
 from pitchspark.plans import batch

@@ -12,7 +12,7 @@ import os
 import shutil
 
 import pytest
-from conftest import assert_same_rows, duck
+from support import assert_same_rows, duck
 from pyspark.sql import functions as F
 
 from pitchspark.operators import arsenal
