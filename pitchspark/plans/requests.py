@@ -37,7 +37,6 @@ from pitchspark.operators.locations import (
 )
 from pitchspark.operators.quality import side_warning_columns, validation_columns
 from pitchspark.operators.summary import kpis_sql
-from pitchspark.operators.sampling import first_n_per_group
 
 KEYS = ("pitcher", "season")
 RID = ("request_id",)
