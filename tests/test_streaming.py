@@ -112,3 +112,14 @@ def test_older_delivery_never_replaces_newer(spark, small_dir, tmp_path):
     store.upsert(oldest_later, 1)
     store.upsert(oldest_later, 1)
     assert_same_rows(store.current(), duck(small_dir), storage.FEED_STREAM_UPSERT_SQL)
+
+
+def test_merging_the_same_feed_again_changes_nothing(spark, small_dir, tmp_path):
+    store = storage.raw_store(spark, small_dir, str(tmp_path / "store"))
+    feed = loading.pitch_feed(spark, small_dir)
+    store.upsert(feed, 0)
+    once = sorted(map(tuple, store.current().collect()), key=repr)
+    store.upsert(feed, 1)
+    twice = sorted(map(tuple, store.current().collect()), key=repr)
+    assert once == twice
+    assert_same_rows(store.current(), duck(small_dir), storage.FEED_STREAM_UPSERT_SQL)
