@@ -12,7 +12,7 @@ import os
 import shutil
 
 import pytest
-from support import assert_same_rows, duck
+from support import assert_same_rows, duck, rows_of_spark
 from pyspark.sql import functions as F
 
 from pitchspark.operators import arsenal
@@ -118,8 +118,8 @@ def test_merging_the_same_feed_again_changes_nothing(spark, small_dir, tmp_path)
     store = storage.raw_store(spark, small_dir, str(tmp_path / "store"))
     feed = loading.pitch_feed(spark, small_dir)
     store.upsert(feed, 0)
-    once = sorted(map(tuple, store.current().collect()), key=repr)
+    once = rows_of_spark(store.current())
     store.upsert(feed, 1)
-    twice = sorted(map(tuple, store.current().collect()), key=repr)
+    twice = rows_of_spark(store.current())
     assert once == twice
     assert_same_rows(store.current(), duck(small_dir), storage.FEED_STREAM_UPSERT_SQL)
