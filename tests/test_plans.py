@@ -65,3 +65,12 @@ def test_command_line_lists_every_report():
     jobs = report_jobs()
     assert {"pitch_metrics", "filtered_report", "season_metrics_publish", "parse_game_date"} <= set(jobs)
     assert "merge_feed" not in jobs and "most_asked_name" not in jobs
+
+
+def test_command_line_run_writes_the_report(spark, small_dir, tmp_path):
+    from pitchspark.__main__ import main
+
+    out = str(tmp_path / "kpis")
+    assert main(["run", "summary_kpis", "--tables", small_dir, "--out", out]) == 0
+    written = spark.read.parquet(out)
+    assert written.count() == batch.summary_kpis(spark, small_dir).count()

@@ -123,3 +123,14 @@ def test_merging_the_same_feed_again_changes_nothing(spark, small_dir, tmp_path)
     twice = rows_of_spark(store.current())
     assert once == twice
     assert_same_rows(store.current(), duck(small_dir), storage.FEED_STREAM_UPSERT_SQL)
+
+
+def test_compaction_keeps_the_current_table(spark, small_dir, tmp_path):
+    store = RawPitchStore(spark, str(tmp_path / "store"))
+    store.create(loading.raw_pitches(spark, small_dir))
+    feed = loading.pitch_feed(spark, small_dir)
+    store.upsert(feed.where(F.col("feed_seq") % 2 == 0), 0)
+    compacted = store.compact(1)
+    assert rows_of_spark(compacted.current()) == rows_of_spark(store.current())
+    compacted.upsert(feed.where(F.col("feed_seq") % 2 == 1), 0)
+    assert_same_rows(compacted.current(), duck(small_dir), storage.FEED_STREAM_UPSERT_SQL)
