@@ -64,33 +64,39 @@ def count_grid(dominant: DataFrame, keys=KEYS) -> DataFrame:
     """The leading pitch spread over all twelve cells of the count grid.
 
     Empty cells get no type, a share of 0.0 and an empty label; counts outside
-    the grid (such as four balls) are left out.
+    the grid (such as four balls) are left out.  Each pitcher-season's leaders
+    (one per count seen, so a handful) are gathered into one row and the
+    twelve cells looked up from it: one pass, no join.
     """
-    cells = (
-        dominant.select(*keys)
-        .distinct()
-        .withColumn("balls", F.explode(F.sequence(F.lit(GRID_BALLS[0]), F.lit(GRID_BALLS[1]))))
-        .withColumn(
-            "strikes", F.explode(F.sequence(F.lit(GRID_STRIKES[0]), F.lit(GRID_STRIKES[1])))
-        )
+    leaders = dominant.groupBy(*keys).agg(
+        F.collect_list(F.struct("balls", "strikes", "pitch_type", "pct_in_count")).alias("_cells")
     )
-    filled = dominant.select(*keys, "balls", "strikes", "pitch_type", "pct_in_count")
-    joined = cells.join(filled, [*keys, "balls", "strikes"], "left")
+    grid = leaders.withColumn(
+        "balls", F.explode(F.sequence(F.lit(GRID_BALLS[0]), F.lit(GRID_BALLS[1])))
+    ).withColumn("strikes", F.explode(F.sequence(F.lit(GRID_STRIKES[0]), F.lit(GRID_STRIKES[1]))))
+    hit = F.get(
+        F.filter(
+            F.col("_cells"),
+            lambda c: (c["balls"] == F.col("balls")) & (c["strikes"] == F.col("strikes")),
+        ),
+        0,
+    )
+    filled = grid.withColumn("_hit", hit)
     label = F.when(
-        F.col("pitch_type").isNotNull(),
+        F.col("_hit.pitch_type").isNotNull(),
         F.concat(
-            F.col("pitch_type"),
+            F.col("_hit.pitch_type"),
             F.lit(" "),
-            F.format_string("%.0f", round0(F.col("pct_in_count"))),
+            F.format_string("%.0f", round0(F.col("_hit.pct_in_count"))),
             F.lit("%"),
         ),
     ).otherwise(F.lit(""))
-    return joined.select(
+    return filled.select(
         *keys,
         "balls",
         "strikes",
-        "pitch_type",
-        F.coalesce(F.col("pct_in_count"), F.lit(0.0)).alias("pct_in_count"),
+        F.col("_hit.pitch_type").alias("pitch_type"),
+        F.coalesce(F.col("_hit.pct_in_count"), F.lit(0.0)).alias("pct_in_count"),
         label.alias("label"),
     )
 

@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from pitchspark.functions.sql_text import CLEAN_PITCHES
 from pitchspark.operators.quality import MIN_PITCHES
+from pitchspark.session import materialize
 
 DEFAULT_NEIGHBOURS = 5
 DEFAULT_WINDOW = 16
@@ -148,7 +149,9 @@ def similar_pitchers(
 ) -> DataFrame:
     """For each pitcher-season with enough pitches, its ``k`` most alike pitchers of
     the same season by cosine of usage shares (ties: smaller id)."""
-    entries = mix_entries(clean, min_pitches)
+    # The mixes (one row per pitcher-season and code) feed every step below;
+    # writing them once keeps the pitches from being re-read by each branch.
+    entries = materialize(mix_entries(clean, min_pitches), "pitch-mixes")
     vectors = _vectors(entries)
     bounds = _bounds(vectors, k, max(window, k))
 
