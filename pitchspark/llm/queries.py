@@ -7,7 +7,16 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitchspark.llm import contamination, hilbert_shards, packing, repeated_spans, simhash
+from pitchspark.llm import (
+    contamination,
+    hilbert_shards,
+    packing,
+    quality_network,
+    quality_rules,
+    repeated_spans,
+    secrets,
+    simhash,
+)
 from pitchspark.sources.tables import table_path
 
 
@@ -78,3 +87,41 @@ def group_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def pack_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tokenised documents packed into sequences of 2048 tokens."""
     return packing.pack_documents(_table(spark, tables_dir, "documents"), tokenizer_file(), 2048)
+
+
+def apply_quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What the quality rules find in each document, and whether it is kept."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    model = quality_rules.fit(docs, _table(spark, tables_dir, "labels"))
+    return quality_rules.judge(docs, model).drop("text")
+
+
+def score_document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality score of each document; a fifth of the labels is held out to measure it."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    docs = _table(spark, tables_dir, "documents")
+    network = quality_network.fit(docs, _table(spark, tables_dir, "labels").where(~held_out))
+    return quality_network.score_quality(docs, network).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted")
+    )
+
+
+def find_document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Secrets in each document: known forms by kind, and all spans with those the models add."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    found = secrets.find_secrets(docs, secrets.fit_ratios(secrets.labelled_strings(docs)))
+
+    def text_of(spans):
+        one = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string")))
+        return F.array_join(one, ",")
+
+    def number(kind):
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    known = F.filter("spans", lambda s: s["kind"] != secrets.RANDOM)
+    return found.select(
+        "doc_id",
+        *[number(k) for k in secrets.PATTERNS],
+        F.sha2(text_of(known), 256).alias("base_sha256"),
+        text_of(F.col("spans")).alias("spans"),
+    )
