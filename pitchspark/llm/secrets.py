@@ -12,6 +12,7 @@ Spans are {kind, start, end} in code points, end exclusive.
 from __future__ import annotations
 
 import math
+from collections import Counter
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -89,8 +90,9 @@ def labelled_strings(docs: DataFrame) -> DataFrame:
 def fit_ratios(samples: DataFrame) -> list[float]:
     """Log-likelihood ratio of each pair of visible ASCII characters, random to ordinary.
 
-    ``samples`` has text and random.  Counts are smoothed by one; without
-    samples every ratio is 0, so nothing is reported.
+    ``samples`` has text and random.  Rare pairs lean on how
+    often their second character occurs; without samples every ratio is 0, so nothing
+    is reported.
     """
     pairs = F.transform(
         F.sequence(F.lit(1), F.char_length("text") - 1), lambda i: F.substring(F.col("text"), i, F.lit(2))
@@ -102,17 +104,19 @@ def fit_ratios(samples: DataFrame) -> list[float]:
         .count()
         .collect()
     )
-    seen = {True: {}, False: {}}
+    seen = {True: Counter(), False: Counter()}
     for r in counts:
         seen[r["random"]][r["pair"]] = r["count"]
-    after = {k: {} for k in seen}
+    first, second = ({k: Counter() for k in seen} for _ in range(2))
     for k, of in seen.items():
-        for pair, n in of.items():
-            after[k][pair[0]] = after[k].get(pair[0], 0) + n
+        for (a, b), n in of.items():
+            first[k][a] += n
+            second[k][b] += n
     chars = [chr(_FIRST + i) for i in range(_CHARS)]
 
     def log(kind, a, b):
-        return math.log((seen[kind].get(a + b, 0) + 1) / (after[kind].get(a, 0) + _CHARS))
+        alone = (second[kind][b] + 1) / (second[kind].total() + _CHARS)
+        return math.log((seen[kind][a + b] + alone) / (first[kind][a] + 1))
 
     return [round(log(True, a, b) - log(False, a, b), 4) for a in chars for b in chars]
 

@@ -87,7 +87,7 @@ def _signed(mask: int) -> Column:
 
 def near_links(prints: DataFrame, max_bits: int = 2) -> DataFrame:
     """(a, b) with a < b: all pairs of distinct ``fingerprint`` values within ``max_bits`` bits."""
-    chains = _ring_masks(max_bits)
+    chains = _ring_masks(max(max_bits, 2))
     keys = []
     for i, chain in enumerate(chains):
         # With 4t segments, three must be equal, and the next four differ in at most
@@ -117,7 +117,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2)
     component_id is the smallest doc_id that links lead to, its own included.
     """
     prints = materialize(fingerprints(docs, shingle_words), "fingerprints")
-    roots = connected_components(near_links(prints, max_bits))
+    roots = connected_components(materialize(near_links(prints, max_bits), "near-links"))
     classes = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first"))
     classes = classes.join(roots, F.col("fingerprint") == F.col("node"), "left").select(
         "fingerprint", "first", F.coalesce("root", "fingerprint").alias("root")
