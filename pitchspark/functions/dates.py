@@ -12,9 +12,12 @@ SEASON_END = (10, 5)
 
 MICROS_PER_DAY = 86_400_000_000
 
+# The only way a game date may be written; Spark's own cast takes more forms.
+DATE_FORM = r"^\d{4}-\d{2}-\d{2}$"
+
 
 def parse_game_date(c: Column, dtype: T.DataType) -> Column:
-    """The game date as a date; text that is not a date fails the job.
+    """The game date as a date; text that is not a date written YYYY-MM-DD fails the job.
 
     Uses Spark's built-in text-to-date cast (a hand-written parser, far
     cheaper than a pattern formatter).  The failure is explicit rather than
@@ -28,7 +31,7 @@ def parse_game_date(c: Column, dtype: T.DataType) -> Column:
     failure = F.when(
         c.isNotNull(), F.raise_error(F.concat(F.lit("game_date is not a date: "), c))
     ).cast("date")
-    return F.coalesce(c.try_cast("date"), failure)
+    return F.coalesce(F.when(c.rlike(DATE_FORM), c.try_cast("date")), failure)
 
 
 def in_season_window(d: Column, start=SEASON_START, end=SEASON_END) -> Column:

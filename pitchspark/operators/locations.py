@@ -1,23 +1,21 @@
-"""Plate locations: filtered points, a capped repeatable sample, and per-type series.
+"""Plate locations: filtered points, a capped repeatable sample, and counts per plate cell.
 
 The sample ranks each pitcher-season's points by a seeded hash of the row's
 values, so the same input, cap and seed give the same rows however the data
-is partitioned.  Equal rows share a hash and are interchangeable.  The cap
-keeps at most ``n`` rows per group through the two-level ranking of
-``sampling.first_n_per_group``, so a pitcher with a third of all pitches never
-lands in a single task.
+is partitioned.  Equal rows share a hash and are interchangeable.  Only the
+part of that order that can be in the sample is ranked (see ``sampling``).
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pitchspark.functions import sql_text
+from pitchspark.functions import outcomes, sql_text
 from pitchspark.operators import filters
-from pitchspark.operators.sampling import DEFAULT_SALT_BUCKETS, first_n_per_group, row_hash
+from pitchspark.operators.sampling import first_levels, hash_level, row_hash
 from pitchspark.schema import KEYS
 
 # Display cap of location points and the seed of the sample.
@@ -58,29 +56,45 @@ def with_sample_hash(df: DataFrame, seed: int, keys) -> DataFrame:
 
 
 def location_sample(
-    locations: DataFrame,
-    n: int = DEFAULT_CAP,
-    seed: int = DEFAULT_SEED,
-    keys=KEYS,
-    salt_buckets: int = DEFAULT_SALT_BUCKETS,
+    locations: DataFrame, n: int = DEFAULT_CAP, seed: int = DEFAULT_SEED, keys=KEYS
 ) -> DataFrame:
     """At most ``n`` points per pitcher-season, drawn without replacement, repeatably."""
-    hashed = with_sample_hash(locations, seed, keys)
-    kept = first_n_per_group(hashed, keys, sample_order(seed, keys), n, salt_buckets=salt_buckets)
-    return kept.drop("_h")
+    hashed = with_sample_hash(locations, seed, keys).withColumn("_level", hash_level(F.col("_h")))
+    levels = hashed.groupBy(*keys, "_level").agg(F.count(F.lit(1)).alias("_rows"))
+    first = hashed.join(first_levels(levels, keys, F.lit(n)), list(keys)).where("_level >= _from")
+    ranked = Window.partitionBy(*keys).orderBy(*sample_order(seed, keys))
+    return (
+        first.withColumn("_rn", F.row_number().over(ranked))
+        .where(F.col("_rn") <= n)
+        .select(*locations.columns)
+    )
+
 
+# Width and height of a plate cell, in feet.
+CELL_FEET = 0.25
 
-def location_series(points: DataFrame, keys=KEYS) -> DataFrame:
-    """One series of (x, z, outcome) points per pitch type, sorted by x, z, outcome.
 
-    Pass capped points (``location_sample``), as a chart does: each series
-    then holds at most the cap, whatever the size of the pitcher-season.
+def location_density(locations: DataFrame, keys=KEYS) -> DataFrame:
+    """Pitches per plate cell, type and outcome: a chart of every point, however many.
+
+    A cell's number is the largest whole number not above the coordinate over
+    ``CELL_FEET``.  Outcomes are whiff, hit, called_strike and other.
     """
-    point = F.struct("plate_x", "plate_z", "description")
-    return points.groupBy(*keys, "pitch_type", "pitch_name_clean").agg(
-        F.count(F.lit(1)).alias("n_points"),
-        F.sort_array(F.collect_list(point)).alias("points"),
+    d = F.col("description")
+    outcome = (
+        F.when(outcomes.outcome_filter(d, "whiff"), "whiff")
+        .when(outcomes.outcome_filter(d, "hit"), "hit")
+        .when(outcomes.is_called_strike(d), "called_strike")
+        .otherwise("other")
     )
+    return locations.groupBy(
+        *keys,
+        "pitch_type",
+        "pitch_name_clean",
+        outcome.alias("outcome"),
+        F.floor(F.col("plate_x") / CELL_FEET).cast("int").alias("cell_x"),
+        F.floor(F.col("plate_z") / CELL_FEET).cast("int").alias("cell_z"),
+    ).agg(F.count(F.lit(1)).alias("pitches"))
 
 
 _S = sql_text
@@ -101,3 +115,14 @@ def pitch_locations_sql(types: Sequence[str] | None = None, result_filter: str |
 
 
 PITCH_LOCATIONS_SQL = pitch_locations_sql()
+
+LOCATION_DENSITY_SQL = _S.with_clean(f"""
+SELECT pitcher, season, pitch_type, pitch_name_clean,
+       CASE WHEN description IN ({_S.WHIFF_LIST}) THEN 'whiff'
+            WHEN description IN ({_S.IN_PLAY_LIST}) THEN 'hit'
+            WHEN description = 'called_strike' THEN 'called_strike' ELSE 'other' END AS outcome,
+       CAST(floor(plate_x * 4) AS INTEGER) AS cell_x, CAST(floor(plate_z * 4) AS INTEGER) AS cell_z,
+       count(*) AS pitches
+FROM pitch_ingest WHERE plate_x IS NOT NULL AND plate_z IS NOT NULL
+GROUP BY ALL
+""")

@@ -78,6 +78,36 @@ def player_lookup(lookups: DataFrame, players: DataFrame) -> DataFrame:
     return matched.select("lookup_id", "label", "key_mlbam").distinct()
 
 
+def partial_name_lookup(lookups: DataFrame, players: DataFrame) -> DataFrame:
+    """Every logged search resolved to the recent players whose names begin as typed.
+
+    Surnames are filed under each of their beginnings, so the log finds them
+    with an equi-join.  ``full_match`` tells whether the whole names match too.
+    """
+    surname, given = search_terms(F.col("query_text"))
+    asked = lookups.select("lookup_id", surname.alias("_begins"), given.alias("_given")).where(
+        F.col("_begins").isNotNull()
+    )
+    last = F.nanvl(F.col("mlb_played_last").cast("double"), F.lit(None).cast("double"))
+    people = (
+        players.where(last >= RECENT_SINCE)
+        .withColumns({"_last": _name_key(F.col("name_last")), "_first": _name_key(F.col("name_first"))})
+        .where("_last != ''")
+    )
+    beginnings = F.transform(
+        F.sequence(F.lit(1), F.char_length("_last")), lambda n: F.substring(F.col("_last"), F.lit(1), n)
+    )
+    found = asked.join(people.withColumn("_begins", F.explode(beginnings)), "_begins").where(
+        F.col("_given").isNull() | F.startswith("_first", "_given")
+    )
+    whole = (F.col("_last") == F.col("_begins")) & (
+        F.col("_given").isNull() | (F.col("_first") == F.col("_given"))
+    )
+    return found.select(
+        "lookup_id", "key_person", "key_mlbam", "name_first", "name_last", whole.alias("full_match")
+    )
+
+
 def pitches_for_players(clean: DataFrame, found: DataFrame) -> DataFrame:
     """Clean pitches of every player a search found, each pitch once.
 

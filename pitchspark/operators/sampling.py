@@ -1,14 +1,11 @@
-"""Exact, repeatable top-n per group that stays balanced when one group is huge.
-
-A plain ``row_number`` over a group sends the whole group to one task.  Here
-the ranking runs as a two-level tree.  Each input partition first keeps at
-most ``n`` rows per group (Spark's map-side group limit).  Rows are then
-ranked within (group, bucket), the bucket being the input partition number
-modulo ``salt_buckets``, so a group spread over many partitions is reduced by
-many tasks; a final ranking over the survivors (at most ``n * salt_buckets``
-per group) picks the first ``n``.  The first n rows of a group are always
-among the first n of whatever bucket holds them, so the result is exact and,
-the order being total, the same however the data is partitioned.
+"""Exact, repeatable samples that touch few rows of a huge group.
+
+Rows are ordered by a seeded hash of their values.  A row's level is the number
+of times its hash lies in the lower half of what is left, so half of the rows
+have level 0, a quarter level 1, and so on, and the rows from a level on are a
+prefix of the order.  Counting rows per level, which combines before any
+shuffle, tells the highest level from which a group still has the rows it needs;
+only those (about twice as many as needed) are fetched and ranked.
 """
 
 from __future__ import annotations
@@ -16,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_SALT_BUCKETS = 64
+MAX_LEVEL = 64
 
 
 def row_hash(seed: int, cols) -> Column:
@@ -24,24 +21,28 @@ def row_hash(seed: int, cols) -> Column:
     return F.xxhash64(F.lit(seed), *cols)
 
 
-def first_n_per_group(
-    df: DataFrame,
-    group_cols,
-    order_cols,
-    n,
-    *,
-    salt_buckets: int = DEFAULT_SALT_BUCKETS,
-) -> DataFrame:
-    """Rows ranked first to n-th in each group by ``order_cols`` (a total order).
+def hash_level(h: Column) -> Column:
+    """Level of a signed 64-bit hash (higher level = earlier in hash order)."""
+    u = (h.cast("double") + 2.0**63) / 2.0**64
+    return (
+        F.when(u <= 0, F.lit(MAX_LEVEL))
+        .otherwise(F.least(F.lit(MAX_LEVEL), F.floor(-F.log2(u))))
+        .cast("int")
+    )
 
-    ``n`` is an int or a Column evaluated per row (constant within a group).
-    With ``salt_buckets`` above 1 the ranking is done in two levels as above.
+
+def first_levels(levels: DataFrame, groups, n: Column) -> DataFrame:
+    """Per group, ``_from``: the highest level from which it has ``n`` rows, or all it has.
+
+    ``levels`` holds row counts ``_rows`` per group and ``_level``; ``n`` is
+    constant within a group.
     """
-    limit = F.lit(n) if isinstance(n, int) else n
-    if salt_buckets > 1:
-        df = df.withColumn("_salt", F.pmod(F.spark_partition_id(), F.lit(salt_buckets)))
-        w1 = Window.partitionBy(*group_cols, "_salt").orderBy(*order_cols)
-        df = df.withColumn("_rn", F.row_number().over(w1)).where(F.col("_rn") <= limit)
-        df = df.drop("_rn", "_salt")
-    w2 = Window.partitionBy(*group_cols).orderBy(*order_cols)
-    return df.withColumn("_rn", F.row_number().over(w2)).where(F.col("_rn") <= limit).drop("_rn")
+    group = Window.partitionBy(*groups)
+    down = group.orderBy(F.desc("_level")).rowsBetween(Window.unboundedPreceding, 0)
+    return (
+        levels.withColumn("_so_far", F.sum("_rows").over(down))
+        .withColumn("_all", F.sum("_rows").over(group))
+        .where(F.col("_so_far") >= F.least(n, F.col("_all")))
+        .groupBy(*groups)
+        .agg(F.max("_level").alias("_from"))
+    )

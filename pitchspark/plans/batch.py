@@ -27,6 +27,7 @@ from pitchspark.operators import (
     quality,
     reports,
     summary,
+    usage,
 )
 from pitchspark.plans import loading
 from pitchspark.plans import requests as request_plans
@@ -148,9 +149,8 @@ def location_sample(
     return locations.location_sample(pitch_locations(spark, tables_dir), n, seed)
 
 
-def location_series(spark: SparkSession, tables_dir: str, n: int = locations.DEFAULT_CAP) -> DataFrame:
-    """Per-type location series of each pitcher-season, from its capped sample."""
-    return locations.location_series(location_sample(spark, tables_dir, n))
+def location_density(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return locations.location_density(pitch_locations(spark, tables_dir))
 
 
 # --- arsenal ---------------------------------------------------------------
@@ -164,6 +164,24 @@ def usage_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     return arsenal.usage_share(loading.clean(spark, tables_dir))
 
 
+def pitch_mix_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return usage.pitch_mix_drift(usage_share(spark, tables_dir))
+
+
+def count_leverage_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return usage.count_leverage_usage(loading.clean(spark, tables_dir))
+
+
+def plate_discipline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return usage.plate_discipline(loading.clean(spark, tables_dir))
+
+
+def partial_name_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return players.partial_name_lookup(
+        loading.name_lookups(spark, tables_dir), loading.players(spark, tables_dir)
+    )
+
+
 def whiff_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     return arsenal.whiff_rate(loading.clean(spark, tables_dir))
 

@@ -29,6 +29,7 @@ from pitchspark.plans import loading
 from pitchspark.plans import requests as request_plans
 from pitchspark.schema import KEYS
 from pitchspark.session import fresh_dir
+from pitchspark.sources.store import write_by_season
 
 PUBLISHED_TABLES = ("pitch_metrics", "count_distribution", "dominant_pitch", "matchup_metrics", "summary_kpis")
 
@@ -127,22 +128,15 @@ def publish_season_tables(
     chosen = None if seasons is None else sorted({int(s) for s in seasons})
     source = clean if chosen is None else clean.where(F.col("season").isin(*chosen))
     cells_path = f"{out_path}/_cells"
-    season_cells(source).write.mode("overwrite").option(
-        "partitionOverwriteMode", "dynamic"
-    ).partitionBy("season").parquet(cells_path)
-    cells = spark.read.parquet(cells_path)
+    counted = season_cells(source)
+    write_by_season(counted, cells_path, chosen)
+    cells = spark.read.schema(counted.schema).parquet(cells_path)
     if chosen is not None:
         cells = cells.where(F.col("season").isin(*chosen))
     paths = {}
     for name, table in tables_from_cells(cells).items():
         paths[name] = f"{out_path}/{name}"
-        (
-            table.sortWithinPartitions("season", "pitcher")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("season")
-            .parquet(paths[name])
-        )
+        write_by_season(table, paths[name], chosen)
     return paths
 
 

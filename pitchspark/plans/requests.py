@@ -35,6 +35,7 @@ from pitchspark.operators.locations import (
     sample_order,
     with_sample_hash,
 )
+from pitchspark.operators.sampling import first_levels, hash_level
 from pitchspark.operators.quality import side_warning_columns, validation_columns
 from pitchspark.operators.summary import kpis_sql
 
@@ -226,41 +227,16 @@ def request_pitch_catalog(requests: DataFrame, clean: DataFrame) -> DataFrame:
     )
 
 
-# Levels of the sample hash: a row's level is floor(-log2 u), u its hash mapped
-# onto [0, 1) in hash order, so level >= k means u <= 2^-k (a prefix of the order).
-MAX_LEVEL = 64
-
-
-def hash_level(h) -> Column:
-    """Level of a signed 64-bit hash (higher level = earlier in hash order)."""
-    u = (h.cast("double") + 2.0**63) / 2.0**64
-    return (
-        F.when(u <= 0, F.lit(MAX_LEVEL))
-        .otherwise(F.least(F.lit(MAX_LEVEL), F.floor(-F.log2(u))))
-        .cast("int")
-    )
-
-
-def needed_level(n: Column, total: Column) -> Column:
-    """Deepest level whose prefix holds about twice a cap of ``n`` out of ``total``
-    rows, with room for chance (``5 sqrt(n)``); 0 (all rows) when few rows exist."""
-    share = F.least(F.lit(1.0), (n + F.sqrt(n) * 5 + 10) / total)
-    return F.floor(-F.log2(share)).cast("int")
-
-
 def request_locations(
     requests: DataFrame, clean: DataFrame, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """Capped, repeatable plate-location samples for each usable request.
 
-    Rows are ranked by a seeded hash of their values.  A request needing n of
-    its N rows reads only the hash levels holding about 2n of them: the levels
-    at or above k are a prefix of the hash order, so when they hold at least
-    n rows the first n are exact.  Row counts per cell and level tell, before
-    any row is fetched, whether a request's prefix is large enough; a request
-    whose prefix would fall short (rare) reads all its rows instead.  Each
-    request thus touches about twice its cap, however many pitches its
-    pitcher-season has, in one join and one window.
+    Rows are ranked by a seeded hash of their values.  One pass counts them per
+    cell (side, code, outcome class) and hash level; from these counts each
+    request gets the level from which its cells hold the rows that it needs.
+    Only pitches that some request needs are fetched, filed by level so that a
+    request finds its own with an equi-join.
     """
     located = F.col("plate_x").isNotNull() & F.col("plate_z").isNotNull()
     tagged = with_sample_hash(
@@ -295,31 +271,20 @@ def request_locations(
         )
         .select("request_id", *cell, "_level", "_rows", "_n")
     )
-    # One row per request: its cap, its rows, and its (cell, level) histogram
-    # (bounded by codes x sides x classes x 65 levels).
-    per_request = picked_cells.groupBy("request_id", *KEYS, "_n").agg(
-        F.sum("_rows").alias("_total"),
-        F.collect_list(F.struct("stand", "pitch_type", "_class", "_level", "_rows")).alias("_hist"),
-    )
-    in_prefix = F.aggregate(
-        F.filter(F.col("_hist"), lambda e: e["_level"] >= F.col("_k")),
-        F.lit(0).cast("long"),
-        lambda acc, e: acc + e["_rows"],
-    )
-    enough = in_prefix >= F.least(F.col("_n"), F.col("_total"))
-    cells_of = F.array_distinct(
-        F.transform(F.col("_hist"), lambda e: F.struct(e["stand"], e["pitch_type"], e["_class"]))
-    )
+    per_level = picked_cells.groupBy("request_id", "_n", "_level").agg(F.sum("_rows").alias("_rows"))
     probes = (
-        per_request.withColumn("_k", needed_level(F.col("_n"), F.col("_total")))
-        .withColumn("_prefix", F.when(enough, F.col("_k")).otherwise(F.lit(0)))
-        .select("request_id", *KEYS, "_n", "_prefix", F.explode(cells_of).alias("_c"))
-        .select("request_id", *KEYS, "_c.*", "_n", "_prefix")
+        picked_cells.select("request_id", *cell, "_n")
+        .distinct()
+        .join(first_levels(per_level, ["request_id"], F.col("_n")), "request_id")
+    )
+    lowest = probes.groupBy(*cell).agg(F.min("_from").alias("_lowest"))
+    # A row is filed under each level, from the lowest that is asked for up to its own.
+    filed = (
+        rows.join(lowest, list(cell))
+        .where("_level >= _lowest")
+        .withColumn("_from", F.explode(F.sequence("_lowest", "_level")))
     )
-    # Each row is filed under every prefix 0..level it belongs to (two copies on
-    # average), so a request reads its prefix with one equi-join key per cell.
-    filed = rows.withColumn("_prefix", F.explode(F.sequence(F.lit(0), F.col("_level"))))
-    fetched = probes.join(filed, [*cell, "_prefix"])
+    fetched = probes.join(filed, [*cell, "_from"])
     ranked = Window.partitionBy("request_id").orderBy(*sample_order(seed, KEYS))
     return (
         fetched.withColumn("_rn", F.row_number().over(ranked))

@@ -97,12 +97,11 @@ def pitch_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
 def season_refresh(
     spark: SparkSession, tables_dir: str, seasons: Iterable[int] = DEFAULT_REFRESH_SEASONS
 ) -> DataFrame:
-    """Ingest, then rebuild the chosen seasons twice (a rerun), and return those seasons."""
+    """Ingest, then rebuild the chosen seasons, and return those seasons."""
     out = fresh_dir(spark, "clean-store")
     raw_path = table_path(tables_dir, "raw_pitches")
     ingest(spark, raw_path, out)
     refresh_seasons(spark, raw_path, out, seasons)
-    refresh_seasons(spark, raw_path, out, seasons)
     return stores.read_clean_store(spark, out, seasons)
 
 

@@ -131,6 +131,14 @@ REPORT_REQUEST_SCHEMA = T.StructType(
 )
 
 # Columns of the clean pitch table, in order.
+CLEAN_SCHEMA = (
+    "game_date date, pitcher long, player_name string, pitch_type string, pitch_name string,"
+    " release_speed double, release_spin_rate double, plate_x double, plate_z double,"
+    " description string, balls int, strikes int, stand string, events string, zone int,"
+    " type string, is_whiff boolean, is_swing boolean, is_called_strike boolean,"
+    " pitch_name_clean string, season int"
+)
+
 CLEAN_COLUMNS = ANALYSIS_COLUMNS + (
     "is_whiff",
     "is_swing",

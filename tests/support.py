@@ -31,7 +31,6 @@ def make_session() -> SparkSession:
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.enabled", "true")
-        .config("spark.sql.optimizer.windowGroupLimitThreshold", "3000")
         .config("spark.driver.memory", "8g")
         .getOrCreate()
     )

@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import pytest
 
+from pyspark.sql import functions as F
+
+from pitchspark.operators.sampling import first_levels
 from pitchspark.plans import batch, loading
 from pitchspark.sources.store import read_clean_store, write_clean_store
 
@@ -53,10 +56,18 @@ def test_store_reads_prune_seasons_and_push_pitcher(spark, small_dir, tmp_path):
     assert "EqualTo(pitcher,312847)" in plan
 
 
-def test_location_sample_limits_groups_before_each_exchange(spark, small_dir):
-    plan = plan_of(batch.location_sample(spark, small_dir))
-    assert plan.count("WindowGroupLimit") >= 3
-    assert "spark_partition_id" in plan or "SPARK_PARTITION_ID" in plan.upper()
+def test_samples_start_from_the_highest_level_with_enough_rows(spark):
+    counts = [("a", 0, 50), ("a", 1, 25), ("a", 2, 12), ("a", 4, 9), ("b", 3, 2)]
+    levels = spark.createDataFrame(counts, "k string, _level int, _rows long")
+    for n, want in ((9, {"a": 4, "b": 3}), (22, {"a": 1, "b": 3}), (1000, {"a": 0, "b": 3})):
+        found = first_levels(levels, ["k"], F.lit(n)).collect()
+        assert {r["k"]: r["_from"] for r in found} == want
+
+
+def test_season_totals_use_plain_hash_aggregates_on_pitches(spark, small_dir):
+    plan = plan_of(batch.season_totals(spark, small_dir))
+    assert "collect_set" not in plan
+    assert "game_date" in plan.split("partial_count")[-1]
 
 
 def test_command_line_lists_every_report():

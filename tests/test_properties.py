@@ -77,10 +77,4 @@ def test_location_sample_ignores_partitioning(clean):
     locs = locations.pitch_locations(clean)
     a = sorted(map(tuple, locations.location_sample(locs.repartition(1), n=150).collect()))
     b = sorted(map(tuple, locations.location_sample(locs.repartition(13, "stand"), n=150).collect()))
-    c = sorted(map(tuple, locations.location_sample(locs, n=150, salt_buckets=1).collect()))
-    assert a == b == c
-
-
-def test_location_series_length(clean):
-    series = locations.location_series(locations.location_sample(locations.pitch_locations(clean)))
-    assert series.where(F.size("points") != F.col("n_points")).count() == 0
+    assert a == b
