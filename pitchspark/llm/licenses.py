@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from pitchspark.session import materialize
+
 # Short notices of common licences, by SPDX identifier.
 NOTICES = {
     "Apache-2.0": "Licensed under the Apache License, Version 2.0",
@@ -135,9 +137,9 @@ def file_licences(files: DataFrame, notices: dict[str, str] = NOTICES, least: fl
     inner one are dropped.
     """
     files = files.drop("licence", "licence_from", "folder", "root")
-    own = own_licences(files, notices, least)
     folder = F.regexp_replace("path", r"/?[^/]*$", "")
-    own = own.withColumn("folder", folder)
+    # Read three times below, so it is written once.
+    own = materialize(own_licences(files, notices, least).withColumn("folder", folder), "notices")
     name = F.element_at(F.split("path", "/"), -1)
     roots = (
         own.where(F.col("notice").isNotNull() & name.rlike(LICENCE_FILE))
