@@ -52,9 +52,12 @@ PITCH_NAME_CASE = (
 
 IN_WINDOW = "(month({d}) * 100 + day({d}) BETWEEN 320 AND 1005)"
 
-# The clean pitch table, as a SELECT over raw_pitches.
-CLEAN_PITCHES = f"""
-SELECT CAST(game_date AS DATE) AS game_date, pitcher, player_name, pitch_type, pitch_name,
+
+
+def clean_rows(source: str = "raw_pitches", carry: str = "") -> str:
+    """The clean pitches of ``source`` as a SELECT; ``carry`` lists columns to put in front."""
+    return f"""
+SELECT {carry + ", " if carry else ""}CAST(game_date AS DATE) AS game_date, pitcher, player_name, pitch_type, pitch_name,
        {nan_null('release_speed')} AS release_speed,
        {nan_null('release_spin_rate')} AS release_spin_rate,
        {nan_null('plate_x')} AS plate_x,
@@ -65,13 +68,16 @@ SELECT CAST(game_date AS DATE) AS game_date, pitcher, player_name, pitch_type, p
        coalesce(description = '{CALLED_STRIKE}', false) AS is_called_strike,
        {PITCH_NAME_CASE} AS pitch_name_clean,
        CAST(year(CAST(game_date AS DATE)) AS INTEGER) AS season
-FROM raw_pitches
+FROM {source}
 WHERE {IN_WINDOW.format(d='CAST(game_date AS DATE)')}
   AND pitch_type IS NOT NULL AND pitch_type <> ''
   AND stand IN ('L', 'R')
 """
 
 
+CLEAN_PITCHES = clean_rows()
+
+
 def with_clean(body: str) -> str:
     """Prefix a query over ``pitch_ingest`` with the clean-table CTE."""
     return f"WITH pitch_ingest AS ({CLEAN_PITCHES})\n{body}"

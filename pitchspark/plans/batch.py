@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pitchspark.functions import sql_text
 from pitchspark.operators import (
     arsenal,
+    at_bats,
     cleaning,
     counts,
     feed,
@@ -26,6 +27,7 @@ from pitchspark.operators import (
     similarity,
     quality,
     reports,
+    standings,
     summary,
     usage,
 )
@@ -176,6 +178,18 @@ def plate_discipline(spark: SparkSession, tables_dir: str) -> DataFrame:
     return usage.plate_discipline(loading.clean(spark, tables_dir))
 
 
+def pitch_sequencing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return at_bats.pitch_sequencing(loading.raw_pitches(spark, tables_dir))
+
+
+def times_through_order(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return at_bats.times_through_order(loading.raw_pitches(spark, tables_dir))
+
+
+def pitch_league_standing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return standings.pitch_league_standing(loading.clean(spark, tables_dir))
+
+
 def partial_name_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
     return players.partial_name_lookup(
         loading.name_lookups(spark, tables_dir), loading.players(spark, tables_dir)
