@@ -12,6 +12,7 @@ import os
 import shutil
 
 import pytest
+from builders import pitch, raw_frame
 from support import assert_same_rows, duck, rows_of_spark
 from pyspark.sql import functions as F
 
@@ -134,3 +135,19 @@ def test_compaction_keeps_the_current_table(spark, small_dir, tmp_path):
     assert rows_of_spark(compacted.current()) == rows_of_spark(store.current())
     compacted.upsert(feed.where(F.col("feed_seq") % 2 == 1), 0)
     assert_same_rows(compacted.current(), duck(small_dir), storage.FEED_STREAM_UPSERT_SQL)
+
+
+def test_a_revision_that_names_another_pitcher_updates_both(spark, tmp_path):
+    # Deliveries made up for the test: pitch 2 turns out to be thrown by pitcher 9.
+    rows = [pitch(pitcher=p, pitch_number=n) for n, p in enumerate((1, 1, 9), 1)]
+    store = RawPitchStore(spark, str(tmp_path / "store"))
+    store.create(raw_frame(spark, rows))
+    table = str(tmp_path / "table")
+    streams.initial_keyed(store, arsenal.pitch_metrics, table)
+    revised = raw_frame(spark, [pitch(pitcher=9, pitch_number=2)]).select(
+        "*", F.lit("2023-05-02").cast("timestamp").alias("received_at"), F.lit(1).cast("long").alias("feed_seq")
+    )
+    store.upsert(revised, 0)
+    streams.refresh_keyed(store, arsenal.pitch_metrics, table)(revised, 0)
+    got = streams.read_keyed(spark, table, ("pitcher", "count"))
+    assert sorted(tuple(r) for r in got.collect()) == [(1, 1), (9, 2)]
