@@ -21,6 +21,7 @@ from pitchspark.operators import (
     feed,
     filters,
     league,
+    learned,
     locations,
     matchups,
     players,
@@ -320,6 +321,18 @@ def similar_pitchers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return similarity.similar_pitchers(loading.clean(spark, tables_dir))
 
 
+def pitch_type_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return learned.pitch_type_classifier(loading.raw_pitches(spark, tables_dir))
+
+
+def whiff_probability_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return learned.whiff_probability_model(loading.raw_pitches(spark, tables_dir))
+
+
+def arsenal_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return learned.arsenal_clusters(loading.clean(spark, tables_dir))
+
+
 # --- players ---------------------------------------------------------------
 
 
