@@ -387,25 +387,26 @@ def feed_lateness_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- report requests -------------------------------------------------------
 
 
-def _requests(fn):
+def _requests(fn, once: bool = True, options: tuple[str, ...] = ()):
     def job(spark: SparkSession, tables_dir: str) -> DataFrame:
-        return fn(loading.report_requests(spark, tables_dir), loading.clean(spark, tables_dir))
+        asked, clean = loading.report_requests(spark, tables_dir), loading.clean(spark, tables_dir)
+        return request_plans.answer_once(fn, asked, clean, options) if once else fn(asked, clean)
 
     job.__name__ = fn.__name__
     job.__doc__ = fn.__doc__
     return job
 
 
-request_validation = _requests(request_plans.request_validation)
-request_side_warning = _requests(request_plans.request_side_warning)
+# The first two and the catalog hold one small row or list for each request anyway.
+request_validation = _requests(request_plans.request_validation, once=False)
+request_side_warning = _requests(request_plans.request_side_warning, once=False)
+request_pitch_catalog = _requests(request_plans.request_pitch_catalog, once=False)
 request_summary_kpis = _requests(request_plans.request_summary_kpis)
 request_pitch_metrics = _requests(request_plans.request_pitch_metrics)
 request_dominant_pitch = _requests(request_plans.request_dominant_pitch)
 request_matchup_metrics = _requests(request_plans.request_matchup_metrics)
-request_matchup_pivot = _requests(request_plans.request_matchup_pivot)
-request_locations = _requests(request_plans.request_locations)
-request_pitch_catalog = _requests(request_plans.request_pitch_catalog)
-
+request_matchup_pivot = _requests(request_plans.request_matchup_pivot, options=("matchup_metric",))
+request_locations = _requests(request_plans.request_locations, options=("result_filter", "max_pitches"))
 
 
 # --- reference SQL of the parameterised reports at their defaults -----------

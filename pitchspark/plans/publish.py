@@ -18,7 +18,6 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,7 +27,7 @@ from pitchspark.operators import arsenal, counts, matchups, summary
 from pitchspark.plans import loading
 from pitchspark.plans import requests as request_plans
 from pitchspark.schema import KEYS
-from pitchspark.session import fresh_dir
+from pitchspark.session import fresh_dir, materialize
 from pitchspark.sources.store import write_by_season
 
 PUBLISHED_TABLES = ("pitch_metrics", "count_distribution", "dominant_pitch", "matchup_metrics", "summary_kpis")
@@ -202,21 +201,18 @@ def filtered_report(requests: DataFrame, clean: DataFrame) -> DataFrame:
 
 
 def requested_pitches(requests: DataFrame, clean: DataFrame) -> DataFrame:
-    """The clean pitches of the requested pitcher-seasons, kept for reuse.
+    """The clean pitches of the requested pitcher-seasons, written once.
 
-    The sections of a report each read pitches; persisting this subset
-    (memory, spilling to disk; blocks lost with an executor are recomputed
-    from the lineage) costs one pass over the full table instead of one per
-    section.
+    The sections of a report each read a few columns of them, instead of
+    cleaning the whole export again.
     """
     asked = requests.select("pitcher", "season").distinct()
-    return clean.join(asked, ["pitcher", "season"], "left_semi").select(*clean.columns).persist(
-        StorageLevel.MEMORY_AND_DISK
-    )
+    kept = clean.join(asked, ["pitcher", "season"], "left_semi").select(*clean.columns)
+    return materialize(kept, "requested-pitches")
 
 
 def filtered_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Whole reports of every usable request, from one pass over the pitches."""
+    """Whole reports of every usable request, from one pass over the export."""
     requests = loading.report_requests(spark, tables_dir)
     subset = requested_pitches(requests, loading.clean(spark, tables_dir))
-    return filtered_report(requests, subset)
+    return request_plans.answer_once(filtered_report, requests, subset, ("result_filter", "max_pitches"))

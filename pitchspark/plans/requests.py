@@ -17,10 +17,15 @@ code, outcome class) keeps its first points in hash order, as many as the
 largest cap asked of that pitcher-season; each request then keeps its first
 ``max_pitches`` among the cells it selects.  A request's first points are
 always among the first points of their cells, so the result is exact.
+
+Many requests ask the same thing, above all about the hot pitcher.
+``answer_once`` computes a report once for each distinct question.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -54,6 +59,29 @@ def request_side(batter_hand: Column) -> Column:
     return side
 
 
+def answer_once(
+    report: Callable[[DataFrame, DataFrame], DataFrame],
+    requests: DataFrame,
+    clean: DataFrame,
+    options: tuple[str, ...] = (),
+) -> DataFrame:
+    """``report(requests, clean)``, computed once for requests that ask the same.
+
+    Requests ask the same when they agree in pitcher, season, batter side, set
+    of codes and the report's own ``options``.  The smallest request id stands
+    for them in the report.
+    """
+    codes = F.coalesce(F.sort_array(F.array_distinct("pitch_types")), F.array().cast("array<string>"))
+    question = [*KEYS, "batter_hand", "pitch_types", *options]
+    asked = requests.withColumn("pitch_types", codes).select("request_id", *question)
+    distinct = asked.groupBy(*question).agg(F.min("request_id").alias("_first"))
+    answers = report(distinct.withColumnRenamed("_first", "request_id"), clean)
+    same = asked.join(distinct, question).select(F.col("request_id").alias("_asker"), F.col("_first").alias("request_id"))
+    return same.join(answers, "request_id").select(
+        *[F.col("_asker").alias(c) if c == "request_id" else c for c in answers.columns]
+    )
+
+
 def request_validation(requests: DataFrame, clean: DataFrame) -> DataFrame:
     """Every request with the size of its pitcher-season and whether it is usable."""
     sizes = clean.groupBy(*KEYS).agg(F.count(F.lit(1)).alias("_n"))
@@ -162,21 +190,21 @@ def request_dominant_pitch(requests: DataFrame, clean: DataFrame) -> DataFrame:
     return counts.dominant_pitch(counts.shares_in_count(counted, RID), RID)
 
 
-def _request_matchups(requests: DataFrame, clean: DataFrame) -> DataFrame:
+def _request_matchups(requests: DataFrame, clean: DataFrame, options: tuple[str, ...] = ()) -> DataFrame:
     cells = matchups.side_parts(clean, (*KEYS, "pitch_type", "pitch_name_clean", "stand"))
-    joined = _attach(requests, cells, extra=("matchup_metric",))
-    # The chosen metric is constant per request, so it can ride along as a key.
-    return matchups.matchup_from_parts(joined, (*RID, "matchup_metric"))
+    joined = _attach(requests, cells, extra=options)
+    # Options are constant per request, so they can ride along as keys.
+    return matchups.matchup_from_parts(joined, (*RID, *options))
 
 
 def request_matchup_metrics(requests: DataFrame, clean: DataFrame) -> DataFrame:
     """Batter-side splits per code for each usable request."""
-    return _request_matchups(requests, clean).drop("matchup_metric")
+    return _request_matchups(requests, clean)
 
 
 def request_matchup_pivot(requests: DataFrame, clean: DataFrame) -> DataFrame:
     """Left/right values of the metric each request chose, per pitch name in usage order."""
-    m = _request_matchups(requests, clean)
+    m = _request_matchups(requests, clean, ("matchup_metric",))
     chosen = F.when(F.col("matchup_metric") == "uso_pct", F.col("uso_pct")).otherwise(
         F.col("whiff_rate")
     )
