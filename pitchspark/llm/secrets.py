@@ -3,8 +3,9 @@
 Known forms are found by patterns.  Other keys are told from ordinary
 identifiers by two first-order Markov models of characters, one of random
 strings and one of identifiers: a long string is reported when its
-log-likelihood ratio speaks for random.  Both models are counted from labelled
-samples.
+log-likelihood ratio speaks for random.  Keys may hold slashes and dots, as paths
+do, so a string is first cut where a part of it is an ordinary name.  Both models
+are counted from labelled samples.
 
 Spans are {kind, start, end} in code points, end exclusive.
 """
@@ -25,10 +26,17 @@ ASSIGNMENT = (
 ASSIGNED_LENGTH = 8
 PATTERNS = {"assign": ASSIGNMENT, "access": r"AKIA[A-Z0-9]{12,}", "hex": r"[0-9a-f]{32,}"}
 # Strings that the character models judge, and the kind of the spans they add.
-CANDIDATE = r"[A-Za-z0-9_+=-]{20,}"
+LEAST_LENGTH = 20
+CANDIDATE = rf"[A-Za-z0-9_+/=-][A-Za-z0-9_+/.=-]{{{LEAST_LENGTH - 2},}}[A-Za-z0-9_+/=-]"
 RANDOM = "random"
+# Where a path, a host name or an assignment may go on with a key.
+SEPARATOR = "[/.=]"
 # Least log-likelihood ratio per pair of characters.
 LEAST_RATIO = 0.5
+# A part between separators is an ordinary name when its whole log-likelihood ratio is below
+# this, and its ratio per pair below -LEAST_RATIO.  Shorter parts than a name say too little.
+ORDINARY = -3.0
+NAME_LENGTH = 4
 
 _FIRST, _CHARS = 33, 94  # visible ASCII
 _SPAN = "array<struct<kind:string,start:int,end:int,value:string>>"
@@ -122,15 +130,73 @@ def fit_ratios(samples: DataFrame) -> list[float]:
 
 
 def _ratio(value: Column, ratios: list[float]) -> Column:
-    """Mean ratio over the value's pairs of characters."""
+    """Sum of the ratios of the value's pairs of characters."""
     table = F.split(F.lit(",".join(map(str, ratios))), ",").cast("array<double>")
     codes = F.transform(F.split(value, ""), lambda c: F.ascii(c) - _FIRST)
-    total = F.aggregate(
+    return F.aggregate(
         F.arrays_zip(F.slice(codes, 1, F.size(codes) - 1).alias("a"), F.slice(codes, 2, F.size(codes)).alias("b")),
         F.lit(0.0),
         lambda t, p: t + F.coalesce(F.get(table, p["a"] * _CHARS + p["b"]), F.lit(0.0)),
     )
-    return total / (F.char_length(value) - 1)
+
+
+def _random_strings(candidate: Column, known: Column, ratios: list[float]) -> Column:
+    """{start, end} of the random strings in a candidate, apart from ordinary names and the ``known`` spans."""
+    parts = F.transform(
+        F.filter(F.split(candidate["value"], f"(?<={SEPARATOR})"), lambda p: p != ""),
+        lambda p: F.struct(F.char_length(p).alias("length"), F.regexp_replace(p, f"{SEPARATOR}$", "").alias("name")),
+    )
+    # Numbers stand in paths and in keys alike.
+    scored = F.transform(
+        parts,
+        lambda p: F.struct(
+            p["length"].alias("length"),
+            F.char_length(p["name"]).alias("name"),
+            F.when(p["name"].rlike("[^0-9]"), _ratio(p["name"], ratios)).otherwise(0.0).alias("ratio"),
+        ),
+    )
+
+    def run(start, end, ratio):
+        return F.array(F.struct(start.alias("start"), end.alias("end"), ratio.alias("ratio")))
+
+    def step(done, p):
+        at, name_end, end = done["at"], done["at"] + p["name"], done["at"] + p["length"]
+        ordinary = (
+            (p["name"] >= NAME_LENGTH)
+            & (p["ratio"] < ORDINARY)
+            & (p["ratio"] < -LEAST_RATIO * (p["name"] - 1))
+        )
+        stop = ordinary | F.exists(known, lambda k: (k["start"] < name_end) & (at < k["end"]))
+        # A long part is judged alone as well, in case its neighbours outweigh it.
+        alone = F.when(~stop & (p["name"] >= LEAST_LENGTH), run(at, name_end, p["ratio"])).otherwise(nothing)
+        before = F.when(stop, run(done["start"], done["name_end"], done["ratio"])).otherwise(nothing)
+        return F.struct(
+            end.alias("at"),
+            F.when(stop, end).otherwise(done["start"]).alias("start"),
+            F.when(stop, end).otherwise(name_end).alias("name_end"),
+            F.when(stop, 0.0).otherwise(done["ratio"] + p["ratio"]).alias("ratio"),
+            F.concat(done["runs"], before, alone).alias("runs"),
+        )
+
+    nothing = F.expr("array()").cast("array<struct<start:int,end:int,ratio:double>>")
+    start = candidate["start"]
+    runs = F.aggregate(
+        scored,
+        F.struct(start.alias("at"), start.alias("start"), start.alias("name_end"), F.lit(0.0).alias("ratio"), nothing.alias("runs")),
+        step,
+        lambda done: F.concat(done["runs"], run(done["start"], done["at"], done["ratio"])),
+    )
+
+    def is_random(r):
+        value = F.substring(candidate["value"], r["start"] - start + 1, r["end"] - r["start"])
+        return (
+            (r["end"] - r["start"] >= LEAST_LENGTH)
+            & (r["ratio"] >= LEAST_RATIO * (r["end"] - r["start"] - 1))
+            & value.rlike("[0-9]")
+            & value.rlike("[A-Za-z]")
+        )
+
+    return F.filter(runs, is_random)
 
 
 def find_secrets(docs: DataFrame, ratios: list[float]) -> DataFrame:
@@ -138,27 +204,36 @@ def find_secrets(docs: DataFrame, ratios: list[float]) -> DataFrame:
 
     A string judged by the models is left out where a known form overlaps it,
     and needs both letters and digits.  A null text has no spans.  A column of
-    ``docs`` named spans is replaced.
+    ``docs`` named spans is replaced, one named random_strings is dropped.
     """
     text = F.coalesce("text", F.lit(""))
-    known = docs.drop("spans").withColumn("spans", known_secrets(text))
+    known = docs.drop("spans", "random_strings").withColumn("spans", known_secrets(text))
     candidates = F.filter(
-        _matches(text, RANDOM, CANDIDATE),
-        lambda s: s["value"].rlike("[0-9]")
-        & s["value"].rlike("[A-Za-z]")
-        & ~F.exists("spans", lambda k: (k["start"] < s["end"]) & (s["start"] < k["end"]))
-        & (_ratio(s["value"], ratios) >= LEAST_RATIO),
+        _matches(text, RANDOM, CANDIDATE), lambda s: s["value"].rlike("[0-9]") & s["value"].rlike("[A-Za-z]")
+    )
+    strings = F.flatten(F.transform(candidates, lambda s: _random_strings(s, F.col("spans"), ratios)))
+    known = known.withColumn("random_strings", strings)
+    # Of a string and its part, the string.
+    widest = F.filter(
+        "random_strings",
+        lambda s: ~F.exists(
+            "random_strings",
+            lambda o: (o["start"] <= s["start"]) & (s["end"] <= o["end"]) & (o["end"] - o["start"] > s["end"] - s["start"]),
+        ),
+    )
+    added = F.array_distinct(
+        F.transform(widest, lambda s: F.struct(F.lit(RANDOM).alias("kind"), s["start"].alias("start"), s["end"].alias("end"), F.lit("").alias("value")))
     )
     kinds = F.array(*[F.lit(k) for k in (*PATTERNS, RANDOM)])
     ordered = F.array_sort(
         F.transform(
-            F.concat("spans", candidates),
+            F.concat("spans", added),
             lambda s: F.struct(s["start"].alias("start"), F.array_position(kinds, s["kind"]).alias("nth"), s["end"].alias("end"), s["kind"].alias("kind")),
         )
     )
     return known.withColumn(
         "spans", F.transform(ordered, lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end")))
-    )
+    ).drop("random_strings")
 
 
 def mask_secrets(docs: DataFrame, ratios: list[float], mask: str = "[secret]") -> DataFrame:
