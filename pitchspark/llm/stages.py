@@ -7,9 +7,11 @@ keeps in the same columns.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pitchspark.llm import contamination, packing, quality_rules, secrets, simhash
 from pitchspark.llm.queries import tokenizer_file
+from pitchspark.session import materialize
 from pitchspark.sources.tables import table_path
 
 
@@ -21,10 +23,20 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near copies."""
-    groups = simhash.near_duplicates(docs, 3, 2)
-    first = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").select(docs.columns)
+    """One row of each group of near copies: that with the smallest doc_id; rows without one come last.
+
+    Rows that share a doc_id are copies only if their texts are.
+    """
+    # The keys are written with the rows, since another run could give others.
+    keyed = materialize(docs.withColumn("copy_key", F.monotonically_increasing_id()), "keyed-documents")
+    groups = simhash.near_duplicates(keyed.select(F.col("copy_key").alias("doc_id"), "text"), 3, 2)
+    first = (
+        groups.select(F.col("doc_id").alias("copy_key"), "component_id")
+        .join(keyed.select("copy_key", "doc_id"), "copy_key")
+        .groupBy("component_id")
+        .agg(F.min(F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "copy_key"))["copy_key"].alias("copy_key"))
+    )
+    return keyed.join(first, "copy_key", "left_semi").select(docs.columns)
 
 
 def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ import xxhash
 from pitchspark.llm.components import connected_components
 from pitchspark.llm.repeated_spans import remove_repeats
 from pitchspark.llm.simhash import fingerprints, near_duplicates, near_links
+from pitchspark.llm.stages import keep_one_of_each_group
 
 
 @pytest.mark.parametrize("length", [5, 35])
@@ -74,5 +75,13 @@ def test_components_of_a_long_path(spark):
     assert len(set(roots.values())) == 3
 
 
+def test_one_row_of_each_group_stays(spark):
+    a, b, c, d = (" ".join(f"{x}{i}" for i in range(30)) for x in "abcd")
+    table = [(7, a), (7, a), (3, b), (None, b), (None, c), (None, d), (None, d), (5, a), (7, c + " more of it")]
+    docs = spark.createDataFrame(table, "doc_id long, text string").repartition(3)
+    kept = Counter(tuple(r) for r in keep_one_of_each_group(spark, docs, "").collect())
+    assert kept == Counter([(5, a), (3, b), (None, c), (None, d), (7, c + " more of it")])
+
+
 def test_empty_tables(empty):
     assert remove_repeats(empty).count() == fingerprints(empty).count() == near_duplicates(empty).count() == 0
