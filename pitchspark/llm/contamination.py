@@ -13,6 +13,7 @@ import re
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
 from pitchspark.session import materialize
 
@@ -24,6 +25,8 @@ ITEM_BYTES = 32 << 20
 _FOLD = bytes(b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b > 127 else 32 for b in range(256))
 _WORD = re.compile(rb"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
 
+# The column that carries passages from one automaton to the next.
+_PASSAGES = "passages_so_far"
 HITS = "n_words long, spans array<struct<start:int,end:int>>, items array<string>"
 
 
@@ -208,23 +211,45 @@ def cut_passages(docs: DataFrame, items: DataFrame, window: int = 10, max_covera
     as they are, null and empty ones too.
     """
     where = docs.columns.index("text")
-    for automaton in _automata(items, window):
-
-        def cut(batches, automaton=automaton):
-            a = automaton.value
-            for b in batches:
-                texts, keep = [], []
-                for text in b.column(where).to_pylist():
-                    words = item_words(text)
-                    spans, _ = a.search(words)
-                    keep.append(sum(e - s for s, e in spans) <= max_coverage * len(words))
-                    texts.append(_without(text, spans) if spans else text)
-                columns = [*b.columns]
-                columns[where] = pa.array(texts, pa.string())
-                yield pa.RecordBatch.from_arrays(columns, b.schema.names).filter(pa.array(keep, pa.bool_()))
-
-        docs = docs.mapInArrow(cut, docs.schema)
-    return docs
+    schema = docs.schema
+    automata = list(_automata(items, window))
+    # Passages of all parts are found in the whole texts before anything is cut.
+    for automaton in automata[:-1]:
+        marked = StructType([*schema.fields, StructField(_PASSAGES, ArrayType(ArrayType(LongType())))])
+        docs = materialize(docs.mapInArrow(_marker(automaton, where, len(schema)), marked), "passages")
+    last = automata[-1]
+
+    def cut(batches):
+        for b in batches:
+            texts, keep = [], []
+            for text, words, spans in _all_passages(b, last.value, where, len(schema)):
+                keep.append(sum(e - s for s, e in spans) <= max_coverage * len(words))
+                texts.append(_without(text, spans) if spans else text)
+            columns = b.columns[: len(schema)]
+            columns[where] = pa.array(texts, pa.string())
+            yield pa.RecordBatch.from_arrays(columns, schema.names).filter(pa.array(keep, pa.bool_()))
+
+    return docs.mapInArrow(cut, schema)
+
+
+def _all_passages(batch: pa.RecordBatch, automaton: PassageAutomaton, where: int, marks: int):
+    """(text, words, spans) of each row; the spans found before are in column ``marks``, if there is one."""
+    texts = batch.column(where).to_pylist()
+    earlier = batch.column(marks).to_pylist() if batch.num_columns > marks else [[]] * len(texts)
+    for text, old in zip(texts, earlier, strict=True):
+        words = item_words(text)
+        spans, _ = automaton.search(words)
+        yield text, words, merge_spans([*spans, *map(tuple, old)]) if old else spans
+
+
+def _marker(automaton, where: int, marks: int):
+    def mark(batches):
+        for b in batches:
+            spans = [s for _, _, s in _all_passages(b, automaton.value, where, marks)]
+            column = pa.array([[list(s) for s in row] for row in spans], pa.list_(pa.list_(pa.int64())))
+            yield pa.RecordBatch.from_arrays([*b.columns[:marks], column], [*b.schema.names[:marks], _PASSAGES])
+
+    return mark
 
 
 def _without(text: str, spans: list[tuple[int, int]]) -> str:
