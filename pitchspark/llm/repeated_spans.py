@@ -28,7 +28,7 @@ from pitchspark.session import materialize
 # Words in an anchor.
 ANCHOR_WORDS = 8
 
-PATH = "doc_id long, anchor long, path long, start int, edges int, loops boolean"
+PATH = "row_key long, anchor long, path long, start int, edges int, loops boolean"
 
 
 def _least_of_both(a, b):
@@ -62,7 +62,7 @@ def _paths(length: int):
 
     def paths(batches):
         for batch in batches:
-            doc_ids = batch.column(0).to_numpy(zero_copy_only=False)
+            row_keys = batch.column(0).to_numpy(zero_copy_only=False)
             for block in text_blocks(batch.column(1)):
                 words, bounds = _hash_words(block)
                 n = len(words) - length + 1
@@ -89,14 +89,14 @@ def _paths(length: int):
                 loops |= count > length - anchor_words + 1
                 yield pa.RecordBatch.from_arrays(
                     [
-                        pa.array(doc_ids[block.first_row + row], pa.int64()),
+                        pa.array(row_keys[block.first_row + row], pa.int64()),
                         pa.array(anchors[start].view(np.int64)),
                         pa.array(whole.view(np.int64)),
                         pa.array((start - bounds[row]).astype(np.int32)),
                         pa.array(count.astype(np.int32)),
                         pa.array(loops),
                     ],
-                    ["doc_id", "anchor", "path", "start", "edges", "loops"],
+                    ["row_key", "anchor", "path", "start", "edges", "loops"],
                 )
 
     return paths
@@ -167,7 +167,7 @@ def _remover(length: int):
 
 
 def _repeated_runs(docs: DataFrame, length: int) -> DataFrame:
-    """(doc_id, start, edges): runs of edges that also occur elsewhere."""
+    """(row_key, start, edges): runs of edges that also occur elsewhere."""
     paths = docs.mapInArrow(_paths(length), PATH)
     anchors = (
         paths.groupBy("anchor")
@@ -184,12 +184,12 @@ def _repeated_runs(docs: DataFrame, length: int) -> DataFrame:
     branching = shared.where(~F.col("alike"))
     samples = (
         branching.groupBy("anchor", "path")
-        .agg(F.count("*").alias("uses"), F.min(F.struct("doc_id", "start", "edges")).alias("at"))
-        .groupBy("at.doc_id")
+        .agg(F.count("*").alias("uses"), F.min(F.struct("row_key", "start", "edges")).alias("at"))
+        .groupBy("at.row_key")
         .agg(F.collect_list(F.struct("anchor", "path", "uses", "at.start", "at.edges")).alias("paths"))
     )
     edges = materialize(
-        docs.join(samples, "doc_id")
+        docs.join(samples, "row_key")
         .select("text", "paths")
         .mapInArrow(_edges(length), "anchor long, path long, edge long, place int, uses long"),
         "edges",
@@ -202,9 +202,9 @@ def _repeated_runs(docs: DataFrame, length: int) -> DataFrame:
         .groupBy("anchor", "path")
         .agg(F.collect_list("place").alias("places"))
     )
-    return shared.where("alike").select("doc_id", "start", "edges").unionByName(
+    return shared.where("alike").select("row_key", "start", "edges").unionByName(
         branching.join(places, ["anchor", "path"]).select(
-            "doc_id", F.explode(F.transform("places", lambda p: F.col("start") + p)).alias("start"), F.lit(1).alias("edges")
+            "row_key", F.explode(F.transform("places", lambda p: F.col("start") + p)).alias("start"), F.lit(1).alias("edges")
         )
     )
 
@@ -215,15 +215,19 @@ def remove_repeats(docs: DataFrame, length: int = 35) -> DataFrame:
     A word goes when a window of ``length`` words covers it whose words also
     start anywhere else, in the same document or another; windows are judged on
     the texts as given.  A null text has no words.  Rows that repeat whole are
-    copies like any other; rows without a doc_id count as places, but lose
-    nothing.
+    copies like any other, and rows without a doc_id, or with the same one, are
+    documents of their own.
     """
-    docs = docs.select(F.col("doc_id").cast("long"), "text")
+    # The keys are written with the rows, since another run could give others.
+    docs = materialize(
+        docs.select(F.monotonically_increasing_id().alias("row_key"), F.col("doc_id").cast("long"), "text"),
+        "keyed-documents",
+    )
     runs = (
-        _repeated_runs(docs, length)
-        .groupBy("doc_id")
+        _repeated_runs(docs.select("row_key", "text"), length)
+        .groupBy("row_key")
         .agg(F.collect_list(F.struct("start", "edges")).alias("runs"))
     )
-    return docs.join(runs, "doc_id", "left").mapInArrow(
+    return docs.join(runs, "row_key", "left").mapInArrow(
         _remover(length), "doc_id long, n_words long, n_removed long, kept_text string"
     )

@@ -35,6 +35,14 @@ def test_repeated_rows_are_copies(spark):
     assert sorted(r.n_removed for r in remove_repeats(twice).collect()) == [0, 0, 40, 40]
 
 
+def test_rows_without_an_id_share_passages(spark):
+    words = [f"w{i}" for i in range(60)]
+    texts = [(None, words[:50]), (1, words[:50] + ["x"]), (2, ["y"] + words[5:]), (2, ["z"] * 3), (None, words[8:48])]
+    docs = spark.createDataFrame([(i, " ".join(w)) for i, w in texts], "doc_id long, text string")
+    got = Counter((r.doc_id, r.kept_text) for r in remove_repeats(docs, 35).collect())
+    assert got == Counter([(None, ""), (1, "x"), (2, "y " + " ".join(words[50:])), (2, "z z z"), (None, "")])
+
+
 def _fingerprint(text: str | None) -> int:
     words = (text or "").encode().lower().split()
     k = min(3, len(words))
