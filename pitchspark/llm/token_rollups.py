@@ -71,13 +71,15 @@ class TokenRollup:
         ``changes`` has change_no, doc_id, source, lang, tokenizer and tokens: the
         document's count from now on, or null if it is deleted.  Of several
         changes to a document under one tokenizer, the one with the highest
-        change_no holds; a null change_no comes first.
+        change_no holds; a null change_no comes first.  Each row without a doc_id
+        is a new document of its own, which no later change can reach.
         """
         if batch in self._commits():
             return False
         folder = f"batches/{uuid.uuid4().hex}"
         latest = F.max(F.struct("change_no", "source", "lang", "tokens"))
-        now = changes.groupBy("doc_id", "tokenizer").agg(latest.alias("now"))
+        own = F.when(F.col("doc_id").isNull(), F.monotonically_increasing_id())
+        now = changes.withColumn("own_key", own).groupBy("doc_id", "tokenizer", "own_key").agg(latest.alias("now"))
         now.write.parquet(f"{self.path}/{folder}/changes")
         now = self.spark.read.parquet(f"{self.path}/{folder}/changes")
         before = (
@@ -101,9 +103,12 @@ class TokenRollup:
 
     def current(self) -> DataFrame:
         """doc_id, source, lang, tokenizer and tokens of every document that is there now."""
-        rows = self._read("signed", SIGNED).groupBy("doc_id", *GROUP)
+        signed = self._read("signed", SIGNED)
+        # Rows without a doc_id are never taken away, so each is a document.
+        own = F.when(F.col("doc_id").isNull(), F.monotonically_increasing_id())
+        rows = signed.withColumn("own_key", own).groupBy("doc_id", *GROUP, "own_key")
         sums = rows.agg(F.sum("documents").alias("documents"), F.sum("tokens").alias("tokens"))
-        return sums.where("documents != 0").drop("documents")
+        return sums.where("documents != 0").drop("documents", "own_key")
 
     def totals(self) -> DataFrame:
         """source, lang, tokenizer, documents, tokens of what is there now; empty groups are left out."""

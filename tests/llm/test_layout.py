@@ -97,3 +97,13 @@ def test_rollup_applies_each_batch_once(spark, docs):
     assert totals == {("b", "en", "v1", 1, 12), (None, "de", "v1", 1, 7)}
     counted = count_tokens(docs, TOKENIZER)
     assert "text" not in counted.columns and counted.where("doc_id = 11").first().tokens == 0
+
+
+def test_rows_without_an_id_are_documents_of_their_own(spark):
+    schema = "change_no int, doc_id long, source string, lang string, tokenizer string, tokens long"
+    rollup = TokenRollup(spark, f"{shared_dir(spark)}/rollup-{uuid.uuid4().hex}")
+    rows = [(0, None, "a", "en", "v1", 10), (0, None, "a", "en", "v1", 10), (1, None, "b", "en", "v1", 4), (0, 1, "a", "en", "v1", 1)]
+    rollup.commit("1", spark.createDataFrame(rows, schema))
+    rollup.commit("2", spark.createDataFrame([(2, None, "a", "en", "v1", 3), (2, None, "a", "en", "v1", None)], schema))
+    assert {tuple(r) for r in rollup.totals().collect()} == {("a", "en", "v1", 4, 24), ("b", "en", "v1", 1, 4)}
+    assert sorted(r.tokens for r in rollup.current().collect()) == [1, 3, 4, 10, 10]
