@@ -15,8 +15,8 @@ KEPT_WORDS = 600_000
 
 
 def _plain_letters(text: str) -> bool:
-    """Latin letters only, all of them already in composed form."""
-    return text.isalpha() and (text.isascii() or max(text) < "\u0250")
+    """Latin letters only, in composed form, and still so in lower case (``\u0130`` is not)."""
+    return text.isalpha() and (text.isascii() or max(text) < "\u0250") and text.lower().isalpha()
 
 
 class WordTokenizer(dict):

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 import uuid
 import zlib
 from collections import defaultdict
@@ -14,6 +15,7 @@ import pytest
 from pitchspark.llm.hilbert_shards import hilbert_index, hilbert_shards
 from pitchspark.llm.packing import pack_documents, plan_sequences
 from pitchspark.llm.token_rollups import TokenRollup, count_tokens
+from pitchspark.llm.tokenizer import WordTokenizer
 from pitchspark.session import shared_dir
 
 TOKENIZER = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "word_bpe_49k.json")
@@ -39,10 +41,10 @@ def test_shards_are_even_and_gapless(docs, shards):
 
 
 def test_plan_places_every_length():
-    random = np.random.default_rng(2)
+    draw = np.random.default_rng(2)
     for _ in range(30):
-        capacity = int(random.integers(4, 300))
-        counts = np.bincount(random.integers(1, capacity + 1, random.integers(1, 900)), minlength=capacity + 1)
+        capacity = int(draw.integers(4, 300))
+        counts = np.bincount(draw.integers(1, capacity + 1, draw.integers(1, 900)), minlength=capacity + 1)
         runs, sequences = plan_sequences(counts, capacity)
         placed, within = np.zeros_like(counts), defaultdict(list)
         for length, low, high, first, per, offset in runs.tolist():
@@ -59,6 +61,17 @@ def test_plan_places_every_length():
             assert end <= capacity
 
 
+def test_words_get_the_ids_they_have_in_the_whole_text():
+    from tokenizers import Tokenizer
+
+    whole, by_word = Tokenizer.from_file(TOKENIZER), WordTokenizer(TOKENIZER)
+    r = random.Random(5)
+    texts = ["BELED\u0130YES\u0130. \u0130, ok", *("".join(r.choices("aZ\u0130\u00c9\u00e9\u1e9e\u00df\u0301.,!3 \n", k=30)) for _ in range(3000))]
+    for text in texts:
+        want = np.array(whole.encode(text, add_special_tokens=False).ids, "<u4")
+        assert by_word.encode(text.encode()) == want.tobytes(), text
+
+
 def test_packed_tokens_are_those_of_the_whole_texts(docs, rows, empty):
     from tokenizers import Tokenizer
 
