@@ -6,8 +6,7 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitchspark.functions import outcomes
@@ -34,22 +33,36 @@ def _measured(column: str) -> Column:
 
 
 def pitch_shapes(typed: DataFrame) -> DataFrame:
-    """Per pitcher, ``types``: the mean and variance of each measurement for every type thrown."""
-    own = typed.groupBy("pitcher", "pitch_type").agg(
-        F.count(F.lit(1)).alias("n"),
-        *[
-            F.struct(F.count(m).alias("n"), F.avg(m).alias("mean"), F.var_pop(m).alias("var")).alias(m)
-            for m in SHAPE
-        ],
-    )
-    league = own.groupBy("pitch_type").agg(
+    """Per pitcher, ``types``: the mean and variance of each measurement for every type thrown.
+
+    A type that the pitcher threw without readings of a measurement takes the
+    league's mean and variance of that type, or of all types together.
+    """
+
+    def moments(m: str, *by: str) -> Column:
+        return F.struct(F.count(m).alias("n"), F.avg(m).alias("mean"), F.var_pop(m).alias("var")).alias("".join([m, *by]))
+
+    own = typed.groupBy("pitcher", "pitch_type").agg(F.count(F.lit(1)).alias("n"), *[moments(m) for m in SHAPE])
+    spread = own.groupBy("pitch_type").agg(
         *[(F.sum(F.col(f"{m}.n") * F.col(f"{m}.var")) / F.nullif(F.sum(f"{m}.n"), F.lit(0))).alias(f"{m}_spread") for m in SHAPE]
     )
+    league = typed.groupBy("pitch_type").agg(*[moments(m, "_league") for m in SHAPE]).join(spread, "pitch_type")
+    every = Window.partitionBy()  # one row for each code that has a name
+    for m in SHAPE:
+        mean, var = F.col(f"{m}_league.mean"), F.col(f"{m}_league.var")
+        league = league.withColumn(
+            f"{m}_all",
+            F.struct(F.avg(mean).over(every).alias("mean"), (F.avg(var).over(every) + F.var_pop(mean).over(every)).alias("var")),
+        )
 
     def blended(m: str) -> Column:
         n = F.col(f"{m}.n")
         var = (n * F.col(f"{m}.var") + PRIOR_PITCHES * F.col(f"{m}_spread")) / (n + PRIOR_PITCHES)
-        return F.struct(F.col(f"{m}.mean").alias("mean"), F.greatest(var, F.lit(1e-4)).alias("var")).alias(m)
+        means = [F.col(f"{m}{of}.mean") for of in ("", "_league", "_all")]
+        spreads = [F.when(n > 0, var), F.col(f"{m}_league.var"), F.col(f"{m}_all.var")]
+        return F.struct(
+            F.coalesce(*means).alias("mean"), F.greatest(F.coalesce(*spreads), F.lit(1e-4)).alias("var")
+        ).alias(m)
 
     return (
         own.join(league, "pitch_type")
@@ -126,13 +139,17 @@ def whiff_probability_model(raw: DataFrame, fit_swings: int = FIT_SWINGS) -> Dat
             OneHotEncoder(inputCol="_type", outputCol="_types"),
             VectorAssembler(inputCols=["_types", *SWING_FEATURES, "_across", "_updown"], outputCol="_features"),
             LogisticRegression(
-                featuresCol="_features", labelCol="_missed", probabilityCol="_chance", regParam=1e-4, maxIter=50
+                featuresCol="_features", labelCol="_missed", regParam=1e-4, maxIter=50
             ),
         ]
     ).fit(swings.withColumn("_missed", F.col("is_whiff").cast("double")))
-    return model.transform(filled).select(
-        *ids, vector_to_array("_chance")[1].alias("whiff_probability")
-    )
+    # Scored from the coefficients: the fitted model itself keeps hold of the session.
+    codes, weights = model.stages[0].labels, model.stages[-1].coefficients.toArray().tolist()
+    by_type = F.create_map(*[F.lit(x) for pair in zip(codes, weights, strict=False) for x in pair])
+    margin = F.lit(model.stages[-1].intercept) + F.coalesce(F.try_element_at(by_type, "pitch_type"), F.lit(0.0))
+    for name, weight in zip([*SWING_FEATURES, "_across", "_updown"], weights[len(codes) :], strict=True):
+        margin = margin + F.col(name) * weight
+    return filled.select(*ids, (1 / (1 + F.exp(-margin))).alias("whiff_probability"))
 
 
 def arsenal_clusters(clean: DataFrame, archetypes: int = ARCHETYPES) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from pitchspark.operators import learned
 from pitchspark.operators.cleaning import clean_pitches
-from pitchspark.plans import loading
+from pitchspark.plans import loading, storage
 from pitchspark.schema import PITCH_KEY
 
 
@@ -30,6 +30,15 @@ def test_untyped_pitch_gets_a_type_of_its_own_pitcher(spark):
     assert found[4]["pitch_type"] in ("FF", "CH")
 
 
+def test_type_without_readings_gains_nothing_from_it(spark):
+    rows = [pitch(pitcher=1, pitch_type="FF", release_spin_rate=2300.0 + i % 5) for i in range(100)]
+    rows += [pitch(pitcher=1, pitch_type="SL", release_spin_rate=None) for _ in range(10)]
+    rows += [pitch(pitcher=2, pitch_type="SL", release_spin_rate=2600.0 + i % 5) for i in range(20)]
+    rows += [pitch(pitcher=1, pitch_type=None, release_spin_rate=2301.0)]
+    (found,) = learned.pitch_type_classifier(raw_frame(spark, rows)).collect()
+    assert found["pitch_type"] == "FF" and found["likelihood"] > 0.9
+
+
 def test_hidden_codes_are_found_again(spark, mid_dir):
     typed = loading.raw_pitches(spark, mid_dir).where("pitch_type != ''")
     hidden = F.pmod(F.xxhash64(*PITCH_KEY), F.lit(10)) == 0
@@ -40,6 +49,12 @@ def test_hidden_codes_are_found_again(spark, mid_dir):
     assert both.agg(F.avg((F.col("found") == F.col("pitch_type")).cast("int"))).first()[0] > 0.85
 
 
+def test_chances_after_a_season_store_was_written(spark, small_dir, tmp_path):
+    storage.ingest(spark, f"{small_dir}/raw_pitches.parquet", str(tmp_path / "store"))
+    out = learned.whiff_probability_model(loading.raw_pitches(spark, small_dir))
+    assert out.where("whiff_probability between 0 and 1").count() == loading.clean(spark, small_dir).count()
+
+
 def test_far_pitches_are_missed_more_often(spark):
     rows = [
         pitch(plate_x=x, description="swinging_strike" if (i < 8) == (abs(x) > 1) else "foul")
