@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from pitchspark.llm import (
     contamination,
+    embedding_links,
     hilbert_shards,
     packing,
     quality_network,
@@ -125,3 +126,8 @@ def find_document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sha2(text_of(known), 256).alias("base_sha256"),
         text_of(F.col("spans")).alias("spans"),
     )
+
+
+def group_near_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Embeddings with the number of near copies of the same label, and the group of these they are in."""
+    return embedding_links.near_duplicate_vectors(_table(spark, tables_dir, "embeddings"), 0.98)
