@@ -108,6 +108,79 @@ def partial_name_lookup(lookups: DataFrame, players: DataFrame) -> DataFrame:
     )
 
 
+def typing_errors(a: Column, b: Column) -> Column:
+    """0 for equal texts, 1 for one typing error between them, null for more.
+
+    An error is one character added, left out or replaced, or two neighbours swapped.
+    """
+    steps = F.levenshtein(a, b, 2)
+
+    def swapped_at(i: Column) -> Column:
+        start, one = F.substring(a, F.lit(1), i - 1), F.lit(1)
+        return b == F.concat(start, F.substring(a, i + 1, one), F.substring(a, i, one), F.substring(a, i + 2, F.char_length(a)))
+
+    swapped = (steps == 2) & (F.char_length(a) == F.char_length(b))
+    return (
+        F.when(steps.between(0, 1), steps)
+        .when(swapped & F.exists(F.sequence(F.lit(1), F.greatest(F.char_length(a) - 1, F.lit(1))), swapped_at), F.lit(1))
+        .cast("int")
+    )
+
+
+def _letter_left_out(name: Column) -> Column:
+    """The name itself and each form of it with one character left out."""
+    n = F.char_length(name)
+    without = F.transform(
+        F.sequence(F.lit(1), F.greatest(n, F.lit(1))),
+        lambda i: F.concat(F.substring(name, F.lit(1), i - 1), F.substring(name, i + 1, n)),
+    )
+    return F.array_distinct(F.array_append(without, name))
+
+
+def close_names(typed: DataFrame, known: DataFrame) -> DataFrame:
+    """(typed, known, errors) of all texts that are at most one typing error apart.
+
+    Both tables have one text column.  Names that close share a form with one character
+    left out, so an equi-join on these forms finds them.  Typed texts too long or too
+    short for any known name are dropped first, before their forms are made.
+    """
+    typed, known = typed.toDF("typed").distinct(), known.toDF("known").distinct()
+    length = F.char_length("known")
+    lengths = known.select(F.explode(F.array(length - 1, length, length + 1)).alias("n")).distinct()
+    typed = typed.join(lengths, F.char_length("typed") == F.col("n"), "left_semi")
+    forms = typed.withColumn("form", F.explode(_letter_left_out(F.col("typed"))))
+    return (
+        forms.join(known.withColumn("form", F.explode(_letter_left_out(F.col("known")))), "form")
+        .select("typed", "known")
+        .distinct()
+        .withColumn("errors", typing_errors(F.col("typed"), F.col("known")))
+        .where("errors is not null")
+    )
+
+
+def misspelt_name_lookup(lookups: DataFrame, players: DataFrame) -> DataFrame:
+    """Every logged search resolved to recent players, allowing for one typing error.
+
+    ``errors`` is 0 or 1, over surname and given name together.  A search without a
+    given name compares surnames only.
+    """
+    surname, given = search_terms(F.col("query_text"))
+    asked = lookups.select("lookup_id", surname.alias("typed"), given.alias("_given")).where("typed is not null")
+    last = F.nanvl(F.col("mlb_played_last").cast("double"), F.lit(None).cast("double"))
+    people = players.where(last >= RECENT_SINCE).select(
+        "key_person", "key_mlbam", "name_first", "name_last", _name_key(F.col("name_last")).alias("known")
+    )
+    close = close_names(asked.select("typed"), people.select("known"))
+    in_given = F.when(F.col("_given").isNull(), 0).otherwise(typing_errors(F.col("_given"), _name_key(F.col("name_first"))))
+    return (
+        asked.join(close, "typed")
+        .join(people, "known")
+        .withColumn("errors", F.col("errors") + in_given)
+        .where("errors <= 1")
+        .select("lookup_id", "key_person", "key_mlbam", "name_first", "name_last", "errors")
+    )
+
+
 def pitches_for_players(clean: DataFrame, found: DataFrame) -> DataFrame:
     """Clean pitches of every player a search found, each pitch once.
 

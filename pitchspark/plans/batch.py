@@ -28,12 +28,14 @@ from pitchspark.operators import (
     similarity,
     quality,
     reports,
+    staleness,
     standings,
     summary,
     usage,
 )
 from pitchspark.plans import loading
 from pitchspark.plans import requests as request_plans
+from pitchspark.session import materialize
 from pitchspark.sources import scan
 
 # Defaults of the parameterised reports.
@@ -197,6 +199,22 @@ def partial_name_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def misspelt_name_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return players.misspelt_name_lookup(
+        loading.name_lookups(spark, tables_dir), loading.players(spark, tables_dir)
+    )
+
+
+def stale_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reports that later deliveries made wrong, stored as a table for those who issue them again."""
+    found = staleness.stale_reports(
+        loading.report_requests(spark, tables_dir),
+        loading.raw_pitches(spark, tables_dir),
+        loading.pitch_feed(spark, tables_dir),
+    )
+    return materialize(found, "stale-reports")
+
+
 def whiff_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     return arsenal.whiff_rate(loading.clean(spark, tables_dir))
 
