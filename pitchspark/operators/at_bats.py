@@ -6,10 +6,12 @@ and counting at-bats all work within a game, so none of them shuffles again.
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pitchspark.functions import sql_text
+from pitchspark.functions import dates, outcomes, sql_text
 from pitchspark.functions.rounding import exact_sum, mean_from_parts, pct
 from pitchspark.operators.cleaning import clean_pitches
 from pitchspark.schema import KEYS, PITCH_KEY
@@ -79,6 +81,83 @@ def times_through_order(raw: DataFrame) -> DataFrame:
     )
 
 
+# Counts in which a pitch can be thrown, as balls * 3 + strikes; then the two ways out.
+_COUNTS = 12
+_STRUCK_OUT, _OTHERWISE = _COUNTS, _COUNTS + 1
+
+
+def count_steps(raw: DataFrame) -> DataFrame:
+    """How often each pitcher-season's at-bats went from one count to the next, or ended.
+
+    At-bats are taken whole, whatever cleaning would drop; a repeated pitch counts once.
+    Pitches without a possible count are passed over.
+    """
+    day = dates.parse_game_date(F.col("game_date"), raw.schema["game_date"].dataType)
+    possible = F.col("balls").between(0, 3) & F.col("strikes").between(0, 2)
+    at_bats = (
+        raw.withColumn("_day", day)
+        .where(dates.in_season_window(F.col("_day")))
+        .groupBy("pitcher", F.year("_day").alias("season"), "game_pk", "at_bat_number")
+        .agg(
+            F.sort_array(
+                F.collect_set(F.when(possible, F.struct("pitch_number", (F.col("balls") * 3 + F.col("strikes")).alias("count"))))
+            ).alias("pitches"),
+            F.coalesce(F.bool_or(F.col("events") == outcomes.STRIKEOUT), F.lit(False)).alias("struck_out"),
+        )
+    )
+    end = F.when(F.col("struck_out"), _STRUCK_OUT).otherwise(_OTHERWISE)
+    steps = F.transform(
+        "pitches",
+        lambda p, i: F.struct(p["count"].alias("count"), F.coalesce(F.get("pitches", i + 1)["count"], end).alias("next")),
+    )
+    return at_bats.select(*KEYS, F.explode(steps).alias("step")).groupBy(*KEYS, "step").agg(F.count(F.lit(1)).alias("pitches")).select(*KEYS, "step.*", "pitches")
+
+
+def chances_from_steps(steps: list[list[dict]]) -> np.ndarray:
+    """For each list of steps, the chance of a strikeout from each count (0 where none was thrown)."""
+    moves = np.zeros((len(steps), _COUNTS, _COUNTS + 2))
+    for own, found in zip(moves, steps, strict=True):
+        for s in found:
+            own[s["count"], s["next"]] += s["pitches"]
+    moves /= np.maximum(moves.sum(axis=2, keepdims=True), 1)
+    return np.linalg.solve(np.eye(_COUNTS) - moves[:, :, :_COUNTS], moves[:, :, _STRUCK_OUT, None])[:, :, 0]
+
+
+def strikeout_chance_by_count(raw: DataFrame) -> DataFrame:
+    """How likely each pitcher is to strike the batter out from every count.
+
+    Counts follow each other as in the pitcher's at-bats, each step depending only on the
+    count before it (an absorbing Markov chain), so rare counts gain from what is known
+    of the ones they lead to.
+    """
+    seasons = count_steps(raw).groupBy(*KEYS).agg(F.collect_list(F.struct("count", "next", "pitches")).alias("steps"))
+
+    def run(batches):
+        for batch in batches:
+            chances = chances_from_steps(batch.column("steps").to_pylist())
+            lists = pa.ListArray.from_arrays(np.arange(len(batch) + 1, dtype=np.int32) * _COUNTS, chances.ravel())
+            yield batch.append_column("chances", lists)
+
+    steps = "array<struct<count:int,next:int,pitches:long>>"
+    solved = seasons.mapInArrow(run, f"pitcher long, season int, steps {steps}, chances array<double>")
+    thrown = F.aggregate(
+        "steps", F.lit(0).cast("long"), lambda n, s: n + F.when(s["count"] == F.col("number"), s["pitches"]).otherwise(0)
+    )
+    return (
+        solved.select(*KEYS, "steps", F.posexplode("chances").alias("number", "strikeout_chance"))
+        .withColumn("pitches", thrown)
+        .where("pitches > 0")
+        .select(
+            *KEYS,
+            F.expr("int(number div 3)").alias("balls"),
+            (F.col("number") % 3).alias("strikes"),
+            "pitches",
+            "strikeout_chance",
+        )
+    )
+
+
+
 _S = sql_text
 _KEY = ", ".join(PITCH_KEY)
 

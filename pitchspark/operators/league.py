@@ -9,10 +9,13 @@ each season map-side.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from datetime import date
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pitchspark.functions import sql_text
+from pitchspark.functions import dates, sql_text
 from pitchspark.functions.rounding import exact_sum, mean_from_parts, pct, round1
 from pitchspark.operators.arsenal import pitch_type_totals
 from pitchspark.operators.quality import MIN_PITCHES
@@ -25,6 +28,8 @@ QUANTILES = (0.1, 0.5, 0.9)
 QUANTILE_ACCURACY = 1_000
 # Relative standard deviation of the distinct-count sketch.
 DISTINCT_RSD = 0.01
+# Base-2 logarithm of the buckets of a stored sketch; its error is below 1%.
+SKETCH_BITS = 14
 
 
 def league_pitch_type_summary(clean: DataFrame) -> DataFrame:
@@ -144,6 +149,27 @@ def approx_distinct_batters(kept_raw: DataFrame, keys=KEYS) -> DataFrame:
     )
 
 
+def daily_batter_sketches(kept_raw: DataFrame) -> DataFrame:
+    """(pitcher, day, batters): one small summary of the batters faced per pitcher and game day."""
+    day = dates.parse_game_date(F.col("game_date"), kept_raw.schema["game_date"].dataType)
+    return kept_raw.groupBy("pitcher", day.alias("day")).agg(F.hll_sketch_agg("batter", F.lit(SKETCH_BITS)).alias("batters"))
+
+
+def distinct_batters_by_range(daily: DataFrame, ranges: Iterable[tuple[date, date]]) -> DataFrame:
+    """About how many batters each pitcher faced in each range of days, from ``daily`` summaries alone.
+
+    Summaries of days merge without counting a batter twice.  Both days belong to a range.
+    """
+    asked = F.array(*[F.struct(F.lit(a).alias("first_day"), F.lit(b).alias("last_day")) for a, b in sorted(set(ranges))])
+    inside = F.filter(asked, lambda r: F.col("day").between(r["first_day"], r["last_day"]))
+    return (
+        daily.select("pitcher", "batters", F.explode(inside).alias("range"))
+        .groupBy("range", "pitcher")
+        .agg(F.hll_sketch_estimate(F.hll_union_agg("batters")).alias("n"))
+        .select("range.*", "pitcher", F.greatest("n", F.lit(1)).alias("batters_approx"))
+    )
+
+
 _S = sql_text
 
 LEAGUE_PITCH_TYPE_SUMMARY_SQL = _S.with_clean(f"""

@@ -97,8 +97,66 @@ def location_density(locations: DataFrame, keys=KEYS) -> DataFrame:
     ).agg(F.count(F.lit(1)).alias("pitches"))
 
 
+# The widest cells of an adaptive map, in feet, how often they may be halved, and the
+# most pitches of a cell that stays whole.
+WIDEST_FEET = 4.0
+HALVINGS = 5
+CELL_PITCHES = 20
+
+
+def adaptive_location_map(locations: DataFrame, most: int = CELL_PITCHES, keys=KEYS) -> DataFrame:
+    """Pitches, swings and whiffs per cell, in fine cells where a type has many pitches.
+
+    Each type's map starts from cells of ``WIDEST_FEET``; one with more than ``most``
+    pitches is split into four, and so on, ``HALVINGS`` times at most.  Pitches are counted
+    once, in the finest cells; the wider ones are sums of these.
+    """
+    finest = WIDEST_FEET / 2**HALVINGS
+    what = F.col("description")
+    group = (*keys, "pitch_type")
+    cells = (
+        locations.groupBy(
+            *group, *[F.floor(F.col(f"plate_{c}") / finest).cast("int").alias(f"cell_{c}") for c in ("x", "z")]
+        )
+        .agg(
+            F.count(F.lit(1)).alias("pitches"),
+            F.count_if(outcomes.is_swing(what)).alias("swings"),
+            F.count_if(outcomes.is_whiff(what)).alias("whiffs"),
+        )
+        .repartition(*group)
+    )
+    level = F.lit(HALVINGS)
+    for wider in range(1, HALVINGS + 1):
+        around = Window.partitionBy(*group, *[F.shiftright(c, wider) for c in ("cell_x", "cell_z")])
+        cells = cells.withColumn(f"_in_{wider}", F.sum("pitches").over(around))
+        level = F.when(F.col(f"_in_{wider}") <= most, F.lit(HALVINGS - wider)).otherwise(level)
+    halvings_left = F.lit(HALVINGS) - F.col("level")
+    return (
+        cells.withColumn("level", level)
+        .groupBy(*group, "level", *[F.call_function("shiftright", F.col(c), halvings_left).alias(c) for c in ("cell_x", "cell_z")])
+        .agg(*[F.sum(c).alias(c) for c in ("pitches", "swings", "whiffs")])
+    )
+
+
 _S = sql_text
 
+# Every cell of every width that is small enough, inside one that is not.
+ADAPTIVE_LOCATION_MAP_SQL = _S.with_clean(f"""
+, points AS (
+  SELECT pitcher, season, pitch_type, plate_x, plate_z, is_swing, is_whiff FROM pitch_ingest
+  WHERE plate_x IS NOT NULL AND plate_z IS NOT NULL),
+cells AS (
+  SELECT pitcher, season, pitch_type, level, CAST(floor(plate_x / width) AS INTEGER) AS cell_x,
+         CAST(floor(plate_z / width) AS INTEGER) AS cell_z, count(*) AS pitches,
+         count(*) FILTER (WHERE is_swing) AS swings, count(*) FILTER (WHERE is_whiff) AS whiffs
+  FROM points, (SELECT CAST(unnest(range({HALVINGS + 1})) AS INTEGER) AS level, {WIDEST_FEET} / 2 ** level AS width)
+  GROUP BY ALL)
+SELECT c.* FROM cells c LEFT JOIN cells p
+  ON (c.pitcher, c.season, c.pitch_type, c.level - 1) = (p.pitcher, p.season, p.pitch_type, p.level)
+ AND floor(c.cell_x / 2) = p.cell_x AND floor(c.cell_z / 2) = p.cell_z
+WHERE (c.pitches <= {CELL_PITCHES} OR c.level = {HALVINGS}) AND coalesce(p.pitches > {CELL_PITCHES}, c.level = 0)
+""")
+
 
 def pitch_locations_sql(types: Sequence[str] | None = None, result_filter: str | None = "all") -> str:
     """Reference SQL of ``pitch_locations`` for one set of parameters."""

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -72,6 +74,57 @@ def pitch_league_standing(clean: DataFrame) -> DataFrame:
     )
 
 
+_BEST_BY = ("avg_velocity", "avg_spin_rate", "whiff_rate")
+# A league's pitches of a type are first compared within so many parts.
+LEAGUE_PARTS = 16
+
+
+def unbeaten_rows(values: np.ndarray) -> np.ndarray:
+    """Positions of the rows that no other beats: none is as high everywhere and higher somewhere."""
+    order = np.lexsort(-values.T[::-1])
+    kept = values[:0]
+    unbeaten = []
+    for at in order:
+        # Only rows that come earlier can beat this one.
+        better = (kept >= values[at]).all(axis=1) & (kept > values[at]).any(axis=1)
+        if not better.any():
+            unbeaten.append(at)
+            kept = np.concatenate([kept, values[at : at + 1]])
+    return np.array(unbeaten, int)
+
+
+def _unbeaten(candidates: DataFrame, *group: str) -> DataFrame:
+    def run(table: pa.Table) -> pa.Table:
+        return table.take(unbeaten_rows(np.stack([table[c].to_numpy().astype(float) for c in _BEST_BY], axis=1)))
+
+    return candidates.groupBy(*group).applyInArrow(run, candidates.schema)
+
+
+def unbeaten_pitches(metrics: DataFrame) -> DataFrame:
+    """Each season's pitches that no other of their type beats in speed, spin and whiff rate together.
+
+    ``metrics`` is the arsenal table.  A pitch counts from ``FEWEST_PITCHES`` on.  What is
+    beaten within its part of the league goes first, so few are left to compare overall.
+    """
+    candidates = metrics.where(F.col("count") >= FEWEST_PITCHES).dropna(subset=_BEST_BY)
+    columns = [*KEYS, "pitch_type", "pitch_name_clean", "count", *_BEST_BY]
+    parts = candidates.select(*columns, F.pmod(F.xxhash64("pitcher"), F.lit(LEAGUE_PARTS)).alias("part"))
+    return _unbeaten(_unbeaten(parts, "season", "pitch_type", "part").drop("part"), "season", "pitch_type")
+
+
+UNBEATEN_PITCHES_SQL = f"""
+WITH candidates AS (
+  SELECT pitcher, season, pitch_type, pitch_name_clean, count, avg_velocity, avg_spin_rate, whiff_rate
+  FROM ({arsenal.PITCH_METRICS_SQL})
+  WHERE count >= {FEWEST_PITCHES} AND avg_velocity IS NOT NULL AND avg_spin_rate IS NOT NULL AND whiff_rate IS NOT NULL)
+SELECT * FROM candidates a WHERE NOT EXISTS (
+  FROM candidates b WHERE a.season = b.season AND a.pitch_type = b.pitch_type
+    AND b.avg_velocity >= a.avg_velocity AND b.avg_spin_rate >= a.avg_spin_rate AND b.whiff_rate >= a.whiff_rate
+    AND (b.avg_velocity, b.avg_spin_rate, b.whiff_rate) <> (a.avg_velocity, a.avg_spin_rate, a.whiff_rate))
+"""
+
+
+
 def _standing_sql(measure: str, value: str) -> str:
     others = "p.season = t.season AND p.pitch_type = t.pitch_type AND p.pitcher <> t.pitcher"
     below = f"(SELECT count(*) FILTER (WHERE p.{value} < t.{value}) FROM thrown p WHERE {others})"

@@ -8,6 +8,7 @@ parameters as keyword arguments with the defaults a report page starts with.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,10 +17,12 @@ from pitchspark.functions import sql_text
 from pitchspark.operators import (
     arsenal,
     at_bats,
+    change_points,
     cleaning,
     counts,
     feed,
     filters,
+    intervals,
     league,
     learned,
     locations,
@@ -44,6 +47,8 @@ DEFAULT_TYPES = ("FF", "SL")
 DEFAULT_OUTCOME = "whiff"
 DEFAULT_SCAN_START = "2023-03-20"
 DEFAULT_SCAN_END = "2023-10-05"
+# All seasons, a span across a winter, and a month.
+DEFAULT_RANGES = (("2019-03-20", "2024-10-05"), ("2021-07-01", "2022-06-30"), ("2023-05-01", "2023-05-31"))
 
 
 # --- cleaning steps --------------------------------------------------------
@@ -215,6 +220,37 @@ def stale_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     return materialize(found, "stale-reports")
 
 
+def adaptive_location_map(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return locations.adaptive_location_map(pitch_locations(spark, tables_dir))
+
+
+def velocity_change_points(
+    spark: SparkSession, tables_dir: str, penalty: float = change_points.PENALTY
+) -> DataFrame:
+    return change_points.velocity_change_points(loading.clean(spark, tables_dir), penalty)
+
+
+def strikeout_chance_by_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return at_bats.strikeout_chance_by_count(loading.raw_pitches(spark, tables_dir))
+
+
+def rate_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return intervals.rate_intervals(loading.clean(spark, tables_dir))
+
+
+def distinct_batters_by_range(
+    spark: SparkSession, tables_dir: str, ranges: Sequence[tuple[str, str]] = DEFAULT_RANGES
+) -> DataFrame:
+    """Batters faced between any two days, from summaries that are stored once."""
+    kept = cleaning.kept_raw_rows(loading.raw_pitches(spark, tables_dir))
+    stored = materialize(league.daily_batter_sketches(kept), "daily-batters")
+    return league.distinct_batters_by_range(stored, [tuple(map(date.fromisoformat, r)) for r in ranges])
+
+
+def unbeaten_pitches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return standings.unbeaten_pitches(pitch_metrics(spark, tables_dir))
+
+
 def whiff_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     return arsenal.whiff_rate(loading.clean(spark, tables_dir))
 
