@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from pitchspark.functions import sql_text
 from pitchspark.operators import (
+    adjusted,
     arsenal,
     at_bats,
     change_points,
@@ -234,6 +235,10 @@ def strikeout_chance_by_count(spark: SparkSession, tables_dir: str) -> DataFrame
     return at_bats.strikeout_chance_by_count(loading.raw_pitches(spark, tables_dir))
 
 
+def batter_adjusted_whiff_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return adjusted.batter_adjusted_whiff_rate(loading.raw_pitches(spark, tables_dir))
+
+
 def rate_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return intervals.rate_intervals(loading.clean(spark, tables_dir))
 

@@ -20,6 +20,7 @@ from pitchspark.schema import KEYS
 from pitchspark.session import fresh_dir
 from pitchspark.sources import store as stores
 from pitchspark.sources.tables import read_raw_pitches, table_path
+from pitchspark.streaming import at_bats
 from pitchspark.streaming import feed as streams
 
 # Seasons the refresh job rebuilds by default: the two most recent.
@@ -179,6 +180,13 @@ def feed_stream_game_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return streams.game_counts(spark, f"{out}/keys")
 
 
+def finished_at_bats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every finished at-bat of the feed stream with its result."""
+    out = fresh_dir(spark, "feed-at-bats")
+    at_bats.follow_at_bats(_feed_stream(spark, tables_dir), f"{out}/news", f"{out}/checkpoint")
+    return at_bats.read_at_bats(spark, f"{out}/news")
+
+
 # --- reference SQL ---------------------------------------------------------------
 
 PITCH_INGEST_SQL = sql_text.CLEAN_PITCHES

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pitchspark.operators import arsenal
 from pitchspark.plans import loading, storage
 from pitchspark.sources.store import RawPitchStore
+from pitchspark.streaming import at_bats
 from pitchspark.streaming import feed as streams
 
 N_FILES = 6
@@ -79,6 +80,30 @@ def test_ingest_stream_survives_restart(spark, small_dir, feed_files, tmp_path):
     assert_same_rows(streams.read_ingested(spark, out), duck(small_dir), storage.FEED_STREAM_INGEST_SQL)
 
 
+@pytest.mark.parametrize("order", ["arrival", "reverse"])
+def test_at_bats_stream_survives_restart(spark, small_dir, feed_files, tmp_path, order):
+    files = feed_files if order == "arrival" else feed_files[::-1]
+    src, cp, news = str(tmp_path / "in"), str(tmp_path / "cp"), str(tmp_path / "news")
+    deliver([*files[:2], files[0]], src)
+    at_bats.follow_at_bats(streams.read_feed_stream(spark, src, files_per_batch=1), news, cp)
+    replay_last_batch(cp)
+    deliver(files[2:], src)
+    at_bats.follow_at_bats(streams.read_feed_stream(spark, src, files_per_batch=2), news, cp)
+    assert_same_rows(at_bats.read_at_bats(spark, news), duck(small_dir), at_bats.FINISHED_AT_BATS_SQL)
+
+
+def test_at_bat_is_given_out_once_finished_and_withdrawn_when_reopened():
+    def thrown(at, event=None):
+        return [at, at, 19480, 7, 8, event, 1, 0]
+
+    pitches = {"1": thrown(1), "3": thrown(3, "walk")}
+    assert at_bats.at_bat_result(pitches) is None
+    pitches["2"] = thrown(4)
+    assert at_bats.at_bat_result(pitches) == [19480, 7, 8, "walk", 3, 3, 0]
+    pitches["4"] = thrown(5)
+    assert at_bats.at_bat_result(pitches) is None
+
+
 def test_game_counts_stream_survives_restart(spark, small_dir, feed_files, tmp_path):
     src, cp, out = str(tmp_path / "in"), str(tmp_path / "cp"), str(tmp_path / "keys")
     deliver(feed_files[:4], src)
