@@ -176,3 +176,24 @@ def test_a_revision_that_names_another_pitcher_updates_both(spark, tmp_path):
     streams.refresh_keyed(store, arsenal.pitch_metrics, table)(revised, 0)
     got = streams.read_keyed(spark, table, ("pitcher", "count"))
     assert sorted(tuple(r) for r in got.collect()) == [(1, 1), (9, 2)]
+
+
+def test_a_revision_that_moves_a_pitch_to_another_year(spark, tmp_path):
+    # Deliveries made up for the test: pitch 2 belongs to 2022; later pitch 1 changes its type.
+    rows = [pitch(game_date="2023-05-01", pitch_number=n) for n in (1, 2, 3)]
+    store = RawPitchStore(spark, str(tmp_path / "store"))
+    store.create(raw_frame(spark, rows))
+    table = str(tmp_path / "table")
+    streams.initial_keyed(store, arsenal.pitch_metrics, table)
+    hook = streams.refresh_keyed(store, arsenal.pitch_metrics, table)
+    revisions = [pitch(game_date="2022-05-01", pitch_number=2), pitch(game_date="2023-05-01", pitch_number=1, pitch_type="SL")]
+    want = [[(2022, "FF", 1), (2023, "FF", 2)], [(2022, "FF", 1), (2023, "FF", 1), (2023, "SL", 1)]]
+    for n, (revision, counts) in enumerate(zip(revisions, want)):
+        batch = raw_frame(spark, [revision]).select(
+            "*", F.lit(f"2023-06-0{n + 1}").cast("timestamp").alias("received_at"), F.lit(n).cast("long").alias("feed_seq")
+        )
+        store.upsert(batch, n)
+        hook(batch, n)
+        got = streams.read_keyed(spark, table, ("season", "pitch_type", "count"))
+        assert sorted(tuple(r) for r in got.collect()) == counts
+    assert store.current(seasons=[2022]).count() == 1 and store.current(seasons=[2023]).count() == 2
