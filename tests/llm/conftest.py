@@ -13,7 +13,7 @@ import pytest
 
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
-from support import make_session  # noqa: E402
+from support import make_session
 
 WORDS = "the of river stone and ledger amber cloud to a müde été niño walks under seven bridges slowly".split()
 
