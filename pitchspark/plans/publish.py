@@ -10,7 +10,7 @@ from it and published by season with whole-season replacement.
 
 ``filtered_report`` gathers, for each usable report request, its headline
 numbers, arsenal, count leaders, batter-side splits and capped location points
-into one row.  Every nested list is bounded: by the codes thrown, the counts,
+into one row.  All but the points come from one such cell table, written once.  Every nested list is bounded: by the codes thrown, the counts,
 two sides, and the request's point cap.
 """
 
@@ -36,11 +36,14 @@ _CELL = (*KEYS, "pitch_type", "pitch_name_clean", "stand", "balls", "strikes")
 _DAY = (*KEYS, "game_date")
 
 
-def season_cells(clean: DataFrame) -> DataFrame:
-    """Additive cells per (key, code, side, count) and per (key, game day), one pass."""
+def season_cells(clean: DataFrame, days_by: tuple[str, ...] = ()) -> DataFrame:
+    """Additive cells per (key, code, side, count) and per (key, game day), one pass.
+
+    ``days_by`` names further columns that the game days are told apart by.
+    """
     two = F.col("strikes") == outcomes.PUT_AWAY_STRIKES
     cells = clean.groupingSets(
-        [list(_CELL), list(_DAY)],
+        [list(_CELL), [*_DAY, *days_by]],
         *KEYS, "pitch_type", "pitch_name_clean", "stand", "balls", "strikes", "game_date",
     ).agg(
         F.count(F.lit(1)).alias("count"),
@@ -52,7 +55,7 @@ def season_cells(clean: DataFrame) -> DataFrame:
         exact_sum(F.col("release_spin_rate")).alias("spin_sum"),
         F.count("release_spin_rate").alias("spin_n"),
         F.count_if(two & (F.col("events") == outcomes.STRIKEOUT)).alias("strikeouts"),
-        (F.grouping("pitch_type") == 1).alias("_day_row"),
+        (F.grouping("strikes") == 1).alias("_day_row"),
     )
     return cells
 
@@ -176,26 +179,56 @@ def _nest(df: DataFrame, name: str, order_cols) -> DataFrame:
     )
 
 
-def filtered_report(requests: DataFrame, clean: DataFrame) -> DataFrame:
-    """One row per usable request with its whole report nested in columns."""
-    valid = request_plans.request_validation(requests, clean).where("valid")
-    head = valid.select("request_id", "pitcher", "season", "pitch_count")
-    kpis = request_plans.request_summary_kpis(requests, clean)
-    arsenal_rows = _nest(request_plans.request_pitch_metrics(requests, clean), "arsenal", ["rank"])
-    leaders = _nest(
-        request_plans.request_dominant_pitch(requests, clean), "count_leaders", ["balls", "strikes"]
-    )
-    splits = _nest(
-        request_plans.request_matchup_metrics(requests, clean), "matchups", ["pitch_type", "stand"]
-    )
-    points = _nest(
-        request_plans.request_locations(requests, clean), "locations", ["plate_x", "plate_z"]
+def report_cells(clean: DataFrame) -> DataFrame:
+    """One row per pitcher-season, side and code, with all that a report's figures need.
+
+    Besides additive parts it lists the game days (``days``) and the pitches in
+    each balls-strikes count (``in_counts``), both bounded by a season.
+    """
+    cells = season_cells(clean, ("stand", "pitch_type", "pitch_name_clean"))
+    pitches = F.when(~F.col("_day_row"), F.col("count")).otherwise(0)
+    two = F.col("strikes") == outcomes.PUT_AWAY_STRIKES
+    parts = [
+        F.sum(F.when(~F.col("_day_row"), F.col(c))).alias(c)
+        for c in arsenal.PART_COLUMNS
+        if c != "two_strike_count"
+    ]
+    return (
+        cells.groupBy(*KEYS, "stand", "pitch_type", "pitch_name_clean")
+        .agg(
+            *parts,
+            F.sum(F.when(two, pitches).otherwise(0)).alias("two_strike_count"),
+            F.collect_list("game_date").alias("days"),
+            F.collect_list(F.when(~F.col("_day_row"), F.struct("balls", "strikes", "count"))).alias("in_counts"),
+        )
+        .withColumns({"swings": F.col("total_swings"), "whiffs": F.col("total_whiffs")})
     )
-    warning = request_plans.request_side_warning(requests, clean).select(
-        "request_id", F.col("message").alias("side_warning")
+
+
+def filtered_report(requests: DataFrame, clean: DataFrame) -> DataFrame:
+    """One row per usable request with its whole report nested in columns.
+
+    The pitches are read once for the cell table behind all figures, and again
+    only for the location points.
+    """
+    cells = materialize(report_cells(clean), "report-cells")
+    types = cells.drop("in_counts")
+    by_count = cells.select(*KEYS, "stand", "pitch_type", "pitch_name_clean", F.inline("in_counts"))
+    out = (
+        request_plans.validation_from_cells(requests, types)
+        .where("valid")
+        .select("request_id", "pitcher", "season", "pitch_count")
     )
-    out = head
-    for part in (kpis, arsenal_rows, leaders, splits, points, warning):
+    leaders = request_plans.leaders_from_cells(requests, by_count)
+    warning = request_plans.side_warning_from_cells(requests, types)
+    for part in (
+        request_plans.kpis_from_cells(requests, types),
+        _nest(request_plans.metrics_from_cells(requests, types), "arsenal", ["rank"]),
+        _nest(leaders, "count_leaders", ["balls", "strikes"]),
+        _nest(request_plans.matchups_from_cells(requests, types), "matchups", ["pitch_type", "stand"]),
+        _nest(request_plans.request_locations(requests, clean), "locations", ["plate_x", "plate_z"]),
+        warning.select("request_id", F.col("message").alias("side_warning")),
+    ):
         out = out.join(part, "request_id", "left")
     return out
 

@@ -84,7 +84,12 @@ def answer_once(
 
 def request_validation(requests: DataFrame, clean: DataFrame) -> DataFrame:
     """Every request with the size of its pitcher-season and whether it is usable."""
-    sizes = clean.groupBy(*KEYS).agg(F.count(F.lit(1)).alias("_n"))
+    return validation_from_cells(requests, clean.groupBy(*KEYS).agg(F.count(F.lit(1)).alias("count")))
+
+
+def validation_from_cells(requests: DataFrame, cells: DataFrame) -> DataFrame:
+    """Validated requests from pitches per pitcher-season, or finer."""
+    sizes = cells.groupBy(*KEYS).agg(F.sum("count").alias("_n"))
     n = F.coalesce(F.col("_n"), F.lit(0)).cast("long")
     return requests.join(sizes, list(KEYS), "left").select(
         "request_id", "pitcher", "season", *validation_columns(n), n.alias("pitch_count")
@@ -151,7 +156,13 @@ def _attach(requests: DataFrame, cells: DataFrame, extra=()) -> DataFrame:
 
 def request_pitch_metrics(requests: DataFrame, clean: DataFrame) -> DataFrame:
     """Arsenal table of each usable request; shares are of the selected pitches."""
-    cells = arsenal.type_parts(clean, (*KEYS, "stand", "pitch_type", "pitch_name_clean"))
+    return metrics_from_cells(
+        requests, arsenal.type_parts(clean, (*KEYS, "stand", "pitch_type", "pitch_name_clean"))
+    )
+
+
+def metrics_from_cells(requests: DataFrame, cells: DataFrame) -> DataFrame:
+    """Arsenal tables from additive parts per pitcher-season, side and code."""
     joined = _attach(requests, cells)
     parts = arsenal.sum_parts(joined, (*RID, "pitch_type", "pitch_name_clean"))
     return arsenal.metrics_from_parts(parts, RID)
@@ -163,7 +174,11 @@ def request_summary_kpis(requests: DataFrame, clean: DataFrame) -> DataFrame:
     Game days travel as the set of dates per cell (at most the days of one
     season), so distinct days per request need no per-pitch rows.
     """
-    cells = summary.type_rows(clean, (*KEYS, "stand"))
+    return kpis_from_cells(requests, summary.type_rows(clean, (*KEYS, "stand")))
+
+
+def kpis_from_cells(requests: DataFrame, cells: DataFrame) -> DataFrame:
+    """Headline numbers from parts and game days per pitcher-season, side and code."""
     joined = _attach(requests, cells)
     types = joined.groupBy(*RID, "pitch_type", "pitch_name_clean").agg(
         *[F.sum(c).alias(c) for c in ("count", "swings", "whiffs", "speed_sum", "speed_n")],
@@ -181,6 +196,11 @@ def request_dominant_pitch(requests: DataFrame, clean: DataFrame) -> DataFrame:
     cells = clean.groupBy(
         *KEYS, "stand", "balls", "strikes", "pitch_type", "pitch_name_clean"
     ).agg(F.count(F.lit(1)).alias("count"))
+    return leaders_from_cells(requests, cells)
+
+
+def leaders_from_cells(requests: DataFrame, cells: DataFrame) -> DataFrame:
+    """Leading codes from pitches per pitcher-season, side, balls-strikes count and code."""
     joined = _attach(requests, cells).where(
         F.col("balls").isNotNull() & F.col("strikes").isNotNull()
     )
@@ -190,8 +210,12 @@ def request_dominant_pitch(requests: DataFrame, clean: DataFrame) -> DataFrame:
     return counts.dominant_pitch(counts.shares_in_count(counted, RID), RID)
 
 
-def _request_matchups(requests: DataFrame, clean: DataFrame, options: tuple[str, ...] = ()) -> DataFrame:
-    cells = matchups.side_parts(clean, (*KEYS, "pitch_type", "pitch_name_clean", "stand"))
+def _side_cells(clean: DataFrame) -> DataFrame:
+    return matchups.side_parts(clean, (*KEYS, "pitch_type", "pitch_name_clean", "stand"))
+
+
+def matchups_from_cells(requests: DataFrame, cells: DataFrame, options: tuple[str, ...] = ()) -> DataFrame:
+    """Batter-side splits from additive parts per pitcher-season, side and code."""
     joined = _attach(requests, cells, extra=options)
     # Options are constant per request, so they can ride along as keys.
     return matchups.matchup_from_parts(joined, (*RID, *options))
@@ -199,12 +223,12 @@ def _request_matchups(requests: DataFrame, clean: DataFrame, options: tuple[str,
 
 def request_matchup_metrics(requests: DataFrame, clean: DataFrame) -> DataFrame:
     """Batter-side splits per code for each usable request."""
-    return _request_matchups(requests, clean)
+    return matchups_from_cells(requests, _side_cells(clean))
 
 
 def request_matchup_pivot(requests: DataFrame, clean: DataFrame) -> DataFrame:
     """Left/right values of the metric each request chose, per pitch name in usage order."""
-    m = _request_matchups(requests, clean, ("matchup_metric",))
+    m = matchups_from_cells(requests, _side_cells(clean), ("matchup_metric",))
     chosen = F.when(F.col("matchup_metric") == "uso_pct", F.col("uso_pct")).otherwise(
         F.col("whiff_rate")
     )
@@ -217,10 +241,13 @@ def request_side_warning(requests: DataFrame, clean: DataFrame) -> DataFrame:
     Clean pitches face only L or R batters, so the two side counts also give
     the pitcher-season's size for the gate: one pass over the pitches.
     """
-    sides = clean.groupBy(*KEYS).agg(
-        F.count_if(F.col("stand") == "L").alias("_l"),
-        F.count_if(F.col("stand") == "R").alias("_r"),
-    )
+    return side_warning_from_cells(requests, clean.groupBy(*KEYS, "stand").agg(F.count(F.lit(1)).alias("count")))
+
+
+def side_warning_from_cells(requests: DataFrame, cells: DataFrame) -> DataFrame:
+    """Warnings from pitches per pitcher-season and side, or finer."""
+    on_side = [F.sum(F.when(F.col("stand") == s, F.col("count")).otherwise(0)) for s in "LR"]
+    sides = cells.groupBy(*KEYS).agg(on_side[0].alias("_l"), on_side[1].alias("_r"))
     one_side = requests.select(
         "request_id", *KEYS, request_side(F.col("batter_hand")).alias("_side")
     ).where(F.col("_side").isNotNull())
