@@ -13,6 +13,9 @@ the anchor tells how a path repeats:
 
 Repeated edges are taken back to every place their path occurs at, and the
 words that they cover are removed there.
+
+Spans count as equal only if a second, independent hash of the words at their
+coordinates agrees too.
 """
 
 from __future__ import annotations
@@ -22,13 +25,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitchspark.llm.words import span_hashes, text_blocks, word_hashes, word_spans
+from pitchspark.llm.words import span_hashes, text_blocks, word_checks, word_hashes, word_spans
 from pitchspark.session import materialize
 
 # Words in an anchor.
 ANCHOR_WORDS = 8
 
-PATH = "row_key long, anchor long, path long, start int, edges int, loops boolean"
+PATH = "row_key long, anchor long, path long, path_check long, start int, edges int, loops boolean"
 
 
 def _least_of_both(a, b):
@@ -54,7 +57,7 @@ def _sliding_min(x: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
 
 def _hash_words(block):
     starts, ends, bounds = word_spans(block)
-    return word_hashes(block, starts, ends), bounds
+    return word_hashes(block, starts, ends), word_checks(block, starts, ends), bounds
 
 
 def _paths(length: int):
@@ -64,7 +67,7 @@ def _paths(length: int):
         for batch in batches:
             row_keys = batch.column(0).to_numpy(zero_copy_only=False)
             for block in text_blocks(batch.column(1)):
-                words, bounds = _hash_words(block)
+                words, checks, bounds = _hash_words(block)
                 n = len(words) - length + 1
                 if n < 1:
                     continue
@@ -82,7 +85,11 @@ def _paths(length: int):
                 first = np.flatnonzero(new)
                 count = np.diff(np.append(first, len(edges)))
                 start = edges[first]
-                whole = span_hashes(words, start, start + count + length - 1)
+                end = start + count + length - 1
+                whole = span_hashes(words, start, end)
+                # Sums over k-mers, since a long path of few different words may collide in one over words.
+                kmers = span_hashes(checks, at, at + anchor_words)
+                check = span_hashes(kmers, start, end - anchor_words + 1)
                 row = doc[start]
                 # Only a path that holds its anchor twice can repeat within itself.
                 loops = np.logical_or.reduceat(twice[edges], first)
@@ -92,48 +99,64 @@ def _paths(length: int):
                         pa.array(row_keys[block.first_row + row], pa.int64()),
                         pa.array(anchors[start].view(np.int64)),
                         pa.array(whole.view(np.int64)),
+                        pa.array(check.view(np.int64)),
                         pa.array((start - bounds[row]).astype(np.int32)),
                         pa.array(count.astype(np.int32)),
                         pa.array(loops),
                     ],
-                    ["row_key", "anchor", "path", "start", "edges", "loops"],
+                    ["row_key", "anchor", "path", "path_check", "start", "edges", "loops"],
                 )
 
     return paths
 
 
+EDGES = "anchor long, path long, path_check long, edge long, edge_check long, places array<int>, uses long"
+
+
 def _edges(length: int):
-    """The single edges of the paths listed with each text."""
+    """The different edges of the paths listed with each text, each with its places in the path."""
 
     def edges(batches):
         for batch in batches:
             listed = batch.column(1)
             for block in text_blocks(batch.column(0)):
-                words, bounds = _hash_words(block)
-                out = []
+                words, checks, bounds = _hash_words(block)
+                paths, starts, sizes = [], [], []
                 for row in range(len(block)):
-                    last = bounds[row + 1] - length + 1
                     for p in listed[block.first_row + row].as_py():
-                        start = bounds[row] + p["start"]
-                        at = np.arange(start, min(start + p["edges"], last))
-                        out.append((p, at))
-                if not out:
+                        paths.append(p)
+                        starts.append(bounds[row] + p["start"])
+                        sizes.append(p["edges"])
+                if not paths:
                     continue
-                at = np.concatenate([a for _, a in out])
-                sizes = [len(a) for _, a in out]
-                column = {
-                    k: np.repeat(np.array([p[k] for p, _ in out], np.int64), sizes)
-                    for k in ("anchor", "path", "uses")
+                path = np.repeat(np.arange(len(paths)), sizes)
+                place = np.arange(len(path)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+                at = np.array(starts)[path] + place
+                edge = span_hashes(words, at, at + length)
+                check = span_hashes(checks, at, at + length)
+                order = np.lexsort((check, edge, path))
+                path, edge, check = path[order], edge[order], check[order]
+                new = np.ones(len(path), bool)
+                new[1:] = (np.diff(path) > 0) | (edge[1:] != edge[:-1]) | (check[1:] != check[:-1])
+                first = np.flatnonzero(new)
+                bounds_of_places = np.append(first, len(path))
+                known = {
+                    k: np.array([p[k] for p in paths], np.int64)[path[first]]
+                    for k in ("anchor", "path", "path_check", "uses")
                 }
                 yield pa.RecordBatch.from_arrays(
                     [
-                        pa.array(column["anchor"]),
-                        pa.array(column["path"]),
-                        pa.array(span_hashes(words, at, at + length).view(np.int64)),
-                        pa.array(np.concatenate([np.arange(s) for s in sizes]).astype(np.int32)),
-                        pa.array(column["uses"]),
+                        pa.array(known["anchor"]),
+                        pa.array(known["path"]),
+                        pa.array(known["path_check"]),
+                        pa.array(edge[first].view(np.int64)),
+                        pa.array(check[first].view(np.int64)),
+                        pa.ListArray.from_arrays(
+                            pa.array(bounds_of_places.astype(np.int32)), pa.array(place[order].astype(np.int32))
+                        ),
+                        pa.array(known["uses"] * np.diff(bounds_of_places)),
                     ],
-                    ["anchor", "path", "edge", "place", "uses"],
+                    ["anchor", "path", "path_check", "edge", "edge_check", "places", "uses"],
                 )
 
     return edges
@@ -175,35 +198,33 @@ def _repeated_runs(docs: DataFrame, length: int) -> DataFrame:
             F.count("*").alias("n"),
             F.min("path").alias("low"),
             F.max("path").alias("high"),
+            F.min("path_check").alias("low_check"),
+            F.max("path_check").alias("high_check"),
             F.max("loops").alias("loops"),
         )
         .where((F.col("n") > 1) | F.col("loops"))
-        .select("anchor", ((F.col("low") == F.col("high")) & ~F.col("loops")).alias("alike"))
+        .select("anchor", F.expr("low = high and low_check = high_check and not loops").alias("alike"))
     )
     shared = materialize(paths.drop("loops").join(anchors, "anchor"), "shared-paths")
+    path = ["anchor", "path", "path_check"]
+    edge = ["anchor", "edge", "edge_check"]
     branching = shared.where(~F.col("alike"))
     samples = (
-        branching.groupBy("anchor", "path")
+        branching.groupBy(*path)
         .agg(F.count("*").alias("uses"), F.min(F.struct("row_key", "start", "edges")).alias("at"))
         .groupBy("at.row_key")
-        .agg(F.collect_list(F.struct("anchor", "path", "uses", "at.start", "at.edges")).alias("paths"))
+        .agg(F.collect_list(F.struct(*path, "uses", "at.start", "at.edges")).alias("paths"))
     )
     edges = materialize(
         docs.join(samples, "row_key")
         .select("text", "paths")
-        .mapInArrow(_edges(length), "anchor long, path long, edge long, place int, uses long"),
+        .mapInArrow(_edges(length), EDGES),
         "edges",
     )
-    repeated = (
-        edges.groupBy("anchor", "edge").agg(F.sum("uses").alias("n")).where("n > 1").select("anchor", "edge")
-    )
-    places = (
-        edges.join(repeated, ["anchor", "edge"])
-        .groupBy("anchor", "path")
-        .agg(F.collect_list("place").alias("places"))
-    )
+    repeated = edges.groupBy(*edge).agg(F.sum("uses").alias("n")).where("n > 1").select(*edge)
+    places = edges.join(repeated, edge).groupBy(*path).agg(F.flatten(F.collect_list("places")).alias("places"))
     return shared.where("alike").select("row_key", "start", "edges").unionByName(
-        branching.join(places, ["anchor", "path"]).select(
+        branching.join(places, path).select(
             "row_key", F.explode(F.transform("places", lambda p: F.col("start") + p)).alias("start"), F.lit(1).alias("edges")
         )
     )

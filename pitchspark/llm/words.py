@@ -105,3 +105,21 @@ def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.
 
 def word_hashes(block: TextBlock, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     return span_hashes(_BYTE_VALUES[block.data], starts, ends)
+
+
+def word_checks(block: TextBlock, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A second hash of each word, of another kind than ``word_hashes``.
+
+    Each byte is multiplied by a random number for its place in the word, so
+    texts made to collide in a polynomial differ here.
+    """
+    lengths = ends - starts
+    factors = mix(np.arange(1, int(lengths.max(initial=0)) + 1, dtype=np.uint64))
+    sums = np.zeros(len(block.data) + 1, np.uint64)
+    if len(starts):
+        word_start = np.zeros(len(block.data), np.int64)
+        word_start[starts] = starts
+        place = np.arange(len(word_start)) - np.maximum.accumulate(word_start)
+        # Separators after a word are never summed, so their factor doesn't matter.
+        np.cumsum(_BYTE_VALUES[block.data] * factors[np.minimum(place, len(factors) - 1)], out=sums[1:])
+    return mix(sums[ends] - sums[starts] + lengths.astype(np.uint64))

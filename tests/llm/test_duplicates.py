@@ -29,6 +29,22 @@ def test_repeated_windows_go_and_nothing_else(docs, rows, length):
     assert got == want
 
 
+def test_colliding_words_and_spans_are_not_repeats(spark):
+    # Thue-Morse sequences and their complements collide in every polynomial hash modulo 2**64.
+    bits = [i.bit_count() & 1 for i in range(1 << 12)]
+    before, after = (" ".join(f"{side}{i}" for i in range(40)) for side in ("left", "right"))
+    words = [f"{before} {''.join('ab'[b ^ flip] for b in bits)} {after}" for flip in (0, 1)]
+    spans = [" ".join(("yes", "no")[b ^ flip] for b in bits[: 1 << 11]) for flip in (0, 1)]
+    texts = [*words, *spans]
+    seen = Counter(tuple(w[i : i + 35]) for w in map(str.split, texts) for i in range(len(w) - 34))
+    expected = []
+    for w in map(str.split, texts):
+        gone = {j for i in range(len(w) - 34) if seen[tuple(w[i : i + 35])] > 1 for j in range(i, i + 35)}
+        expected.append(len(gone))
+    got = remove_repeats(spark.createDataFrame([*enumerate(texts)], "doc_id long, text string"), 35)
+    assert [r.n_removed for r in got.orderBy("doc_id").collect()] == expected
+
+
 def test_repeated_rows_are_copies(spark):
     text = " ".join(map(str, range(40)))
     twice = spark.createDataFrame([(1, text), (1, text), (2, "a b"), (None, None)], "doc_id long, text string")
