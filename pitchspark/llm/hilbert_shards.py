@@ -8,15 +8,16 @@ filter on any of them needs few shards.
 
 from __future__ import annotations
 
-import os
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pitchspark.llm.ordering import number_rows
+from pitchspark.session import materialize
 
 # Cells per column: 2 ** CELL_BITS.
 CELL_BITS = 6
@@ -45,28 +46,38 @@ def hilbert_index(cells: np.ndarray, bits: int) -> np.ndarray:
     return index
 
 
-def _text_order(c: Column, skip: int) -> Column:
-    """A number that orders texts by the seven bytes after their first ``skip``."""
-    tail = F.rpad(F.hex(F.substring(c.cast("binary"), skip + 1, 7)), 14, "0")
-    return F.conv(tail, 16, 10).cast("double")
+def _number(column: str) -> Column:
+    """The column as a double in its own order; null and NaN come first."""
+    value = F.col(column).cast("double")
+    return F.when(value.isNull() | F.isnan(value), float("-inf")).otherwise(value)
 
 
-def _as_numbers(df: DataFrame, columns: list[str]) -> list[Column]:
-    """The columns as doubles in their own order; null comes first."""
-    texts = [c for c in columns if isinstance(df.schema[c].dataType, T.StringType)]
-    ends = {}
-    if texts:
-        ends = df.agg(*[f(c).alias(f"{f.__name__}_{c}") for c in texts for f in (F.min, F.max)]).first()
-    numbers = []
-    for c in columns:
-        if c in texts:
-            low, high = ((ends[f"{f}_{c}"] or "").encode() for f in ("min", "max"))
-            same = len(os.path.commonprefix([low, high]))
-            numbers.append(F.coalesce(_text_order(F.col(c), same), F.lit(-1.0)))
-        else:
-            value = F.col(c).cast("double")
-            numbers.append(F.when(value.isNull() | F.isnan(value), float("-inf")).otherwise(value))
-    return numbers
+def _text_bounds(df: DataFrame, column: str, cells: int) -> list[str]:
+    """At most ``cells - 1`` values that part the sorted rows into cells of about equal count.
+
+    Whole values are compared, from a count of each.  Only the sums of the
+    sorted partitions and the chosen values reach the driver.
+    """
+    counts = materialize(
+        df.groupBy(F.coalesce(column, F.lit("")).alias("value"))
+        .agg(F.count("*").alias("n"))
+        .repartitionByRange("value")
+        .withColumn("part", F.spark_partition_id()),
+        "value-counts",
+    )
+    sizes = sorted(map(tuple, counts.groupBy("part").agg(F.sum("n")).collect()))
+    rows = sum(n for _, n in sizes)
+    before = dict(zip((p for p, _ in sizes), accumulate((n for _, n in sizes), initial=0)))
+    if not rows:
+        return []
+    offset = F.get(F.lit([before.get(p, 0) for p in range(max(before) + 1)]).cast("array<bigint>"), F.col("part"))
+    up_to = offset + F.sum("n").over(Window.partitionBy("part").orderBy("value"))
+    steps = (
+        counts.withColumn("up_to", up_to)
+        .where(F.expr(f"up_to * {cells} div {rows} > (up_to - n) * {cells} div {rows}"))
+        .where(F.col("up_to") < rows)
+    )
+    return sorted(r.value for r in steps.select("value").collect())
 
 
 def hilbert_shards(df: DataFrame, columns: list[str], unique: str, shards: int) -> DataFrame:
@@ -78,19 +89,24 @@ def hilbert_shards(df: DataFrame, columns: list[str], unique: str, shards: int)
     beforehand: all of ``df`` is sorted.  A column of ``df`` named like an
     added one is replaced.
     """
-    numbers = _as_numbers(df, columns)
-    steps = [i / (1 << CELL_BITS) for i in range(1, 1 << CELL_BITS)]
-    bounds = df.agg(
-        *[F.percentile_approx(n, steps, _QUANTILE_ACCURACY).alias(f"b{i}") for i, n in enumerate(numbers)]
+    cells = 1 << CELL_BITS
+    texts = [c for c in columns if isinstance(df.schema[c].dataType, T.StringType)]
+    values = {c: F.coalesce(c, F.lit("")) if c in texts else _number(c) for c in columns}
+    numbers = [c for c in columns if c not in texts]
+    steps = [i / cells for i in range(1, cells)]
+    found = df.agg(
+        F.count("*"), *[F.percentile_approx(values[c], steps, _QUANTILE_ACCURACY) for c in numbers]
     ).first()
-    bounds = [np.array(b or [0.0]) for b in bounds]
+    bounds = {c: np.array(b or [0.0]) for c, b in zip(numbers, found[1:], strict=True)}
+    bounds |= {c: np.array(_text_bounds(df, c, cells), object) for c in texts}
+    in_order = [bounds[c] for c in columns]
 
     @F.pandas_udf("long")
     def place(values: pd.DataFrame) -> pd.Series:
-        cells = [np.searchsorted(b, values[f"v{i}"], "left") for i, b in enumerate(bounds)]
-        return pd.Series(hilbert_index(np.stack(cells, axis=1), CELL_BITS))
+        at = [np.searchsorted(b, values[f"v{i}"].to_numpy(b.dtype), "left") for i, b in enumerate(in_order)]
+        return pd.Series(hilbert_index(np.stack(at, axis=1), CELL_BITS))
 
-    values = F.struct(*[n.alias(f"v{i}") for i, n in enumerate(numbers)])
+    values = F.struct(*[values[c].alias(f"v{i}") for i, c in enumerate(columns)])
     kept = [c for c in df.columns if c not in ("shard", "slot", "curve_index", "curve_position")]
     ordered = number_rows(
         df.select(*kept, place(values).alias("curve_index")), ["curve_index", unique], "curve_position"

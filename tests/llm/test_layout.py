@@ -40,6 +40,16 @@ def test_shards_are_even_and_gapless(docs, shards):
     assert all(sorted(s) == [*range(len(s))] for s in slots.values())
 
 
+def test_rows_with_one_text_value_share_few_shards(spark):
+    # Values that differ only late, and one that shares no prefix with them.
+    sources = ["another", None, *(f"https://example.org/archive/{i:03}" for i in range(40))]
+    table = [(i, sources[i % len(sources)]) for i in range(4200)]
+    shards = defaultdict(set)
+    for r in hilbert_shards(spark.createDataFrame(table, "doc_id long, source string"), ["source"], "doc_id", 8).collect():
+        shards[r.source].add(r.shard)
+    assert max(map(len, shards.values())) <= 2
+
+
 def test_plan_places_every_length():
     draw = np.random.default_rng(2)
     for _ in range(30):
