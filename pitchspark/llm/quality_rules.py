@@ -1,7 +1,7 @@
 """Rules for text quality: fixed limits on repetition, and a learned score.
 
-The score is a logistic regression on hashed words and character trigrams.  It
-is fitted on a bounded sample of labelled rows, turned into a probability by
+The score is a logistic regression on hashed words, pairs of neighbouring words
+and character trigrams.  It is fitted on a bounded sample of labelled rows, turned into a probability by
 Platt scaling on a part of the sample kept apart, and compared with a fixed
 threshold.  Texts are scored in Arrow batches.
 """
@@ -19,13 +19,14 @@ from pitchspark.llm.labelled import Adam, sigmoid, training_rows
 from pitchspark.llm.words import (
     WORD_KINDS,
     TextBlock,
+    mix,
     span_hashes,
     text_blocks,
     word_hashes,
     word_spans,
 )
 
-FEATURE_BITS = 16  # for words, and as many again for trigrams
+FEATURE_BITS = 16  # for words, and as many again for word pairs and for trigrams
 SAMPLE_ROWS = 4000
 # Documents at least this likely to be of good quality are kept.
 THRESHOLD = 0.5
@@ -48,18 +49,29 @@ def _sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return total[bounds[1:]] - total[bounds[:-1]]
 
 
-def _features(block: TextBlock, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Feature numbers of the words, and of the trigram at each byte but a row's last two."""
-    words = (hashes >> np.uint64(64 - FEATURE_BITS)).astype(np.int64)
-    data = block.data.astype(np.uint32)
-    grams = np.zeros(len(data), np.uint32)
-    if len(data) > 2:
-        grams[:-2] = ((data[:-2] << 16 | data[1:-1] << 8 | data[2:]) * np.uint32(2654435769)) >> np.uint32(32 - FEATURE_BITS)
-    return words, grams.astype(np.int64) + (1 << FEATURE_BITS)
+def _characters(block: TextBlock) -> tuple[np.ndarray, np.ndarray]:
+    """A number for each code point, made of its UTF-8 bytes, and rows + 1 offsets into them."""
+    first = np.flatnonzero((block.data & 0xC0) != 0x80)
+    size = np.diff(np.append(first, len(block.data)))
+    code = block.data[first].astype(np.uint64)
+    for k in range(1, 4):
+        longer = np.flatnonzero(size > k)
+        code[longer] |= block.data[first[longer] + k].astype(np.uint64) << np.uint64(8 * k)
+    return code, np.searchsorted(first, block.bounds)
 
 
-def _gram_ends(block: TextBlock) -> np.ndarray:
-    return np.maximum(block.bounds[1:] - 2, block.bounds[:-1])
+def _features(block: TextBlock, words: np.ndarray, bounds: np.ndarray):
+    """For words, word pairs and character trigrams: feature numbers, and each row's start and end."""
+    pairs = words.copy()
+    pairs[:-1] = mix(words[:-1] * np.uint64(3) + words[1:])
+    code, row_codes = _characters(block)
+    grams = code.copy()
+    if len(code) > 2:
+        grams[:-2] = mix(mix(mix(code[:-2]) + code[1:-1]) + code[2:])
+    kinds = ((words, bounds, 1), (pairs, bounds, 2), (grams, row_codes, 3))
+    for k, (hashes, rows, length) in enumerate(kinds):
+        numbers = (hashes >> np.uint64(64 - FEATURE_BITS)).astype(np.int64) + (k << FEATURE_BITS)
+        yield numbers, rows[:-1], np.maximum(rows[1:] - length + 1, rows[:-1])
 
 
 @dataclass
@@ -73,13 +85,12 @@ class QualityModel:
 
     def score(self, block: TextBlock, hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """Probability of good quality of each row."""
-        words, grams = _features(block, hashes)
-        by_word = _sums(self.weights[words], bounds) / np.maximum(np.diff(bounds), 1)
-        ends = _gram_ends(block)
-        total = np.zeros(len(grams) + 1)
-        np.cumsum(self.weights[grams], out=total[1:])
-        by_gram = (total[ends] - total[block.bounds[:-1]]) / np.maximum(ends - block.bounds[:-1], 1)
-        return sigmoid(self.scale * (by_word + by_gram + self.bias) + self.shift)
+        margin = np.full(len(block), self.bias)
+        for numbers, starts, ends in _features(block, hashes, bounds):
+            total = np.zeros(len(numbers) + 1)
+            np.cumsum(self.weights[numbers], out=total[1:])
+            margin += (total[ends] - total[starts]) / np.maximum(ends - starts, 1)
+        return sigmoid(self.scale * margin + self.shift)
 
 
 def _sparse_features(batches):
@@ -87,12 +98,11 @@ def _sparse_features(batches):
         rows = []
         for block in text_blocks(batch.column(0)):
             starts, ends, bounds = word_spans(block)
-            words, grams = _features(block, word_hashes(block, starts, ends))
-            gram_ends = _gram_ends(block)
+            kinds = [*_features(block, word_hashes(block, starts, ends), bounds)]
             for r in range(len(block)):
-                parts = words[bounds[r] : bounds[r + 1]], grams[block.bounds[r] : gram_ends[r]]
                 at, share = [], []
-                for p in parts:
+                for values, first, end in kinds:
+                    p = values[first[r] : end[r]]
                     numbers, counts = np.unique(p, return_counts=True)
                     at.append(numbers.astype(np.int32))
                     share.append((counts / max(len(p), 1)).astype(np.float32))
@@ -114,7 +124,7 @@ def fit(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS) -> QualityM
         .mapInArrow(_sparse_features, "at binary, share binary, label int")
         .toPandas()
     )
-    weights, bias = np.zeros(2 << FEATURE_BITS), np.zeros(1)
+    weights, bias = np.zeros(3 << FEATURE_BITS), np.zeros(1)
     if sample["label"].nunique() < 2:
         return QualityModel(weights, 4.0 if sample.empty or sample["label"][0] else -4.0)
     at = [np.frombuffer(b, np.int32) for b in sample["at"]]
