@@ -14,8 +14,8 @@ the anchor tells how a path repeats:
 Repeated edges are taken back to every place their path occurs at, and the
 words that they cover are removed there.
 
-Spans count as equal only if a second, independent hash of the words at their
-coordinates agrees too.
+Anchors and the spans compared within an anchor are hashed in two independent
+ways, so spans count as equal only if both hashes of their words agree.
 """
 
 from __future__ import annotations
@@ -31,7 +31,7 @@ from pitchspark.session import materialize
 # Words in an anchor.
 ANCHOR_WORDS = 8
 
-PATH = "row_key long, anchor long, path long, path_check long, start int, edges int, loops boolean"
+PATH = "row_key long, anchor long, path long, start int, edges int, loops boolean"
 
 
 def _least_of_both(a, b):
@@ -86,10 +86,9 @@ def _paths(length: int):
                 count = np.diff(np.append(first, len(edges)))
                 start = edges[first]
                 end = start + count + length - 1
-                whole = span_hashes(words, start, end)
                 # Sums over k-mers, since a long path of few different words may collide in one over words.
                 kmers = span_hashes(checks, at, at + anchor_words)
-                check = span_hashes(kmers, start, end - anchor_words + 1)
+                whole = span_hashes(kmers, start, end - anchor_words + 1)
                 row = doc[start]
                 # Only a path that holds its anchor twice can repeat within itself.
                 loops = np.logical_or.reduceat(twice[edges], first)
@@ -99,18 +98,17 @@ def _paths(length: int):
                         pa.array(row_keys[block.first_row + row], pa.int64()),
                         pa.array(anchors[start].view(np.int64)),
                         pa.array(whole.view(np.int64)),
-                        pa.array(check.view(np.int64)),
                         pa.array((start - bounds[row]).astype(np.int32)),
                         pa.array(count.astype(np.int32)),
                         pa.array(loops),
                     ],
-                    ["row_key", "anchor", "path", "path_check", "start", "edges", "loops"],
+                    ["row_key", "anchor", "path", "start", "edges", "loops"],
                 )
 
     return paths
 
 
-EDGES = "anchor long, path long, path_check long, edge long, edge_check long, places array<int>, uses long"
+EDGES = "anchor long, path long, edge long, places array<int>, uses long"
 
 
 def _edges(length: int):
@@ -120,7 +118,7 @@ def _edges(length: int):
         for batch in batches:
             listed = batch.column(1)
             for block in text_blocks(batch.column(0)):
-                words, checks, bounds = _hash_words(block)
+                _, checks, bounds = _hash_words(block)
                 paths, starts, sizes = [], [], []
                 for row in range(len(block)):
                     for p in listed[block.first_row + row].as_py():
@@ -132,31 +130,28 @@ def _edges(length: int):
                 path = np.repeat(np.arange(len(paths)), sizes)
                 place = np.arange(len(path)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
                 at = np.array(starts)[path] + place
-                edge = span_hashes(words, at, at + length)
-                check = span_hashes(checks, at, at + length)
-                order = np.lexsort((check, edge, path))
-                path, edge, check = path[order], edge[order], check[order]
+                edge = span_hashes(checks, at, at + length)
+                order = np.lexsort((edge, path))
+                path, edge = path[order], edge[order]
                 new = np.ones(len(path), bool)
-                new[1:] = (np.diff(path) > 0) | (edge[1:] != edge[:-1]) | (check[1:] != check[:-1])
+                new[1:] = (np.diff(path) > 0) | (edge[1:] != edge[:-1])
                 first = np.flatnonzero(new)
                 bounds_of_places = np.append(first, len(path))
                 known = {
                     k: np.array([p[k] for p in paths], np.int64)[path[first]]
-                    for k in ("anchor", "path", "path_check", "uses")
+                    for k in ("anchor", "path", "uses")
                 }
                 yield pa.RecordBatch.from_arrays(
                     [
                         pa.array(known["anchor"]),
                         pa.array(known["path"]),
-                        pa.array(known["path_check"]),
                         pa.array(edge[first].view(np.int64)),
-                        pa.array(check[first].view(np.int64)),
                         pa.ListArray.from_arrays(
                             pa.array(bounds_of_places.astype(np.int32)), pa.array(place[order].astype(np.int32))
                         ),
                         pa.array(known["uses"] * np.diff(bounds_of_places)),
                     ],
-                    ["anchor", "path", "path_check", "edge", "edge_check", "places", "uses"],
+                    ["anchor", "path", "edge", "places", "uses"],
                 )
 
     return edges
@@ -198,16 +193,13 @@ def _repeated_runs(docs: DataFrame, length: int) -> DataFrame:
             F.count("*").alias("n"),
             F.min("path").alias("low"),
             F.max("path").alias("high"),
-            F.min("path_check").alias("low_check"),
-            F.max("path_check").alias("high_check"),
             F.max("loops").alias("loops"),
         )
         .where((F.col("n") > 1) | F.col("loops"))
-        .select("anchor", F.expr("low = high and low_check = high_check and not loops").alias("alike"))
+        .select("anchor", F.expr("low = high and not loops").alias("alike"))
     )
     shared = materialize(paths.drop("loops").join(anchors, "anchor"), "shared-paths")
-    path = ["anchor", "path", "path_check"]
-    edge = ["anchor", "edge", "edge_check"]
+    path, edge = ["anchor", "path"], ["anchor", "edge"]
     branching = shared.where(~F.col("alike"))
     samples = (
         branching.groupBy(*path)
