@@ -1,28 +1,20 @@
 """Pitch-mix neighbours: for each pitcher-season, the most alike pitchers of that season.
 
-A pitcher-season's mix is its vector of usage shares over pitch codes;
-likeness is the cosine of two mixes.  The exact top k is found without
-comparing every pair of a season:
-
-1. Bound.  Pitchers are ordered within the season by their leading codes and
-   leading share; each is compared with ``window`` neighbours on either side.
-   The k-th best of those similarities, ``tau``, is a lower bound on its
-   true k-th best.
-2. Candidates by prefix filtering.  Codes are ranked rarest first.  A
-   pitcher's prefix is its leading codes in that rank until the norm of what
-   remains falls below ``tau``.  Any partner with similarity at least ``tau``
-   must use a code of that prefix (otherwise the dot product is at most the
-   remaining norm), so joining prefixes to code postings finds every such
-   partner.  Mixes are dominated by common codes (fastballs), which rank last,
-   so prefixes are short and candidate lists stay small.
-3. Exact cosines of the candidates, then the top k (ties: smaller id).
-
-Every step is a join or window over small per-pitcher rows; the worst case is
-a pitcher whose bound stays low, whose candidates grow toward its season.
+A pitcher-season's mix is how often it used each pitch code; likeness is the cosine of
+two mixes.  Mixes are made of few codes, most of them common, so nearly every pair of a
+season shares one and has to be compared.  Each season's pitchers are dealt into blocks
+of bounded size, and each pair of blocks is compared as one product of two small
+matrices, in a task of its own.  A pair of blocks passes on only the best partners of
+each pitcher; the best of these are the answer.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -31,158 +23,98 @@ from pitchspark.operators.quality import MIN_PITCHES
 from pitchspark.session import materialize
 
 DEFAULT_NEIGHBOURS = 5
-DEFAULT_WINDOW = 16
-# Slack on the bound so rounding in the last bits cannot hide a partner.
-BOUND_SLACK = 1e-9
-
-
-def mix_entries(clean: DataFrame, min_pitches: int = MIN_PITCHES) -> DataFrame:
-    """Unit-length usage vectors as rows (season, pitcher, pitch_type, w)."""
-    per_code = clean.groupBy("season", "pitcher", "pitch_type").agg(F.count(F.lit(1)).alias("n"))
-    whole = Window.partitionBy("season", "pitcher")
-    shares = per_code.withColumn("total", F.sum("n").over(whole)).where(
-        F.col("total") >= min_pitches
-    )
-    shares = shares.withColumn("share", F.col("n") / F.col("total"))
-    norm = F.sqrt(F.sum(F.col("share") * F.col("share")).over(whole))
-    return shares.select("season", "pitcher", "pitch_type", "share", (F.col("share") / norm).alias("w"))
-
+# Most pitchers of a block, on average, and how many of them are compared at a time.
+BLOCK_PITCHERS = 8192
+ROWS_AT_ONCE = 64
 
-def _vectors(entries: DataFrame) -> DataFrame:
-    """One row per pitcher-season: its mix as a map, and a sort key of leading codes."""
-    ranked = F.sort_array(
-        F.collect_list(F.struct((-F.col("share")).alias("neg"), F.col("pitch_type").alias("code"))),
-    )
-    return entries.groupBy("season", "pitcher").agg(
-        F.map_from_entries(F.collect_list(F.struct("pitch_type", "w"))).alias("mix"),
-        ranked.alias("_lead"),
-    ).select(
-        "season",
-        "pitcher",
-        "mix",
-        F.get(F.col("_lead"), 0)["code"].alias("_c1"),
-        F.coalesce(F.get(F.col("_lead"), 1)["code"], F.lit("")).alias("_c2"),
-        (-F.get(F.col("_lead"), 0)["neg"]).alias("_s1"),
-    )
+_PARTNERS = pa.schema(
+    [("season", pa.int32()), ("pitcher", pa.int64()), ("other_pitcher", pa.int64()), ("similarity", pa.float64())]
+)
 
 
-def cosine(a, b):
-    """Dot product of two unit mixes stored as maps."""
-    return F.aggregate(
-        F.map_entries(a),
-        F.lit(0.0),
-        lambda acc, e: acc + e["value"] * F.coalesce(F.try_element_at(b, e["key"]), F.lit(0.0)),
-    )
-
-
-def _pairs_scored(pairs: DataFrame, vectors: DataFrame) -> DataFrame:
-    left = vectors.select("season", "pitcher", F.col("mix").alias("_a"))
-    right = vectors.select(
-        "season", F.col("pitcher").alias("other_pitcher"), F.col("mix").alias("_b")
-    )
+def pitch_mixes(clean: DataFrame, min_pitches: int = MIN_PITCHES) -> DataFrame:
+    """One row per pitcher-season with enough pitches: its pitches of each code."""
+    per_code = clean.groupBy("season", "pitcher", "pitch_type").agg(F.count(F.lit(1)).alias("n"))
     return (
-        pairs.join(left, ["season", "pitcher"])
-        .join(right, ["season", "other_pitcher"])
-        .withColumn("similarity", cosine(F.col("_a"), F.col("_b")))
-        .drop("_a", "_b")
-    )
-
-
-def _bounds(vectors: DataFrame, k: int, window: int) -> DataFrame:
-    """Per pitcher-season, a lower bound on its k-th best similarity (0 if none)."""
-    order = Window.partitionBy("season").orderBy("_c1", "_c2", F.desc("_s1"), "pitcher")
-    placed = vectors.select("season", "pitcher", F.row_number().over(order).alias("_pos"))
-    offsets = [o for o in range(-window, window + 1) if o != 0]
-    probes = placed.withColumn("_off", F.explode(F.array(*[F.lit(o) for o in offsets]))).select(
-        "season", "pitcher", (F.col("_pos") + F.col("_off")).alias("_pos")
-    )
-    near = probes.join(
-        placed.withColumnRenamed("pitcher", "other_pitcher"), ["season", "_pos"]
-    ).drop("_pos")
-    scored = _pairs_scored(near, vectors)
-    best = Window.partitionBy("season", "pitcher").orderBy(F.desc("similarity"))
-    kth = (
-        scored.withColumn("_r", F.row_number().over(best))
-        .where(F.col("_r") == k)
-        .select("season", "pitcher", F.col("similarity").alias("tau"))
-    )
-    return vectors.select("season", "pitcher").join(kth, ["season", "pitcher"], "left").fillna(
-        0.0, subset=["tau"]
-    )
-
-
-def _zero_fill(vectors: DataFrame, scored: DataFrame, k: int) -> DataFrame:
-    """Partners sharing no code (similarity 0) for pitchers with fewer than ``k``
-    sharing one: the season's smallest ids, at most ``2k + 1`` per season."""
-    found = scored.groupBy("season", "pitcher").agg(F.count(F.lit(1)).alias("_found"))
-    short = (
-        vectors.select("season", "pitcher")
-        .join(found, ["season", "pitcher"], "left")
-        .where(F.coalesce(F.col("_found"), F.lit(0)) < k)
-        .select("season", "pitcher")
-    )
-    by_id = Window.partitionBy("season").orderBy("other_pitcher")
-    smallest = (
-        vectors.select("season", F.col("pitcher").alias("other_pitcher"))
-        .withColumn("_r", F.row_number().over(by_id))
-        .where(F.col("_r") <= 2 * k + 1)
-        .drop("_r")
-    )
-    fill = (
-        short.join(smallest, "season")
-        .where(F.col("pitcher") != F.col("other_pitcher"))
-        .join(
-            scored.select("season", "pitcher", "other_pitcher"),
-            ["season", "pitcher", "other_pitcher"],
-            "left_anti",
-        )
-        .withColumn("similarity", F.lit(0.0))
-    )
-    return fill.select("season", "pitcher", "other_pitcher", "similarity")
+        per_code.where(F.col("pitcher").isNotNull())
+        .groupBy("season", "pitcher")
+        .agg(F.sum("n").alias("total"), F.collect_list(F.struct("pitch_type", "n")).alias("mix"))
+        .where(F.col("total") >= min_pitches)
+        .drop("total")
+    )
+
+
+def _matrix(block: pa.Table, codes: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Pitchers in order of their ids, their pitches of each of ``codes``, and their squared lengths.
+
+    Pitches are divided by their greatest common divisor, so equal shares give equal rows.
+    """
+    mixes = block.column("mix").combine_chunks()
+    entries, row = mixes.flatten(), pc.list_parent_indices(mixes).to_numpy()
+    n = entries.field("n").to_numpy()
+    common = np.ones(len(mixes), dtype=n.dtype)
+    starts = np.flatnonzero(np.diff(row, prepend=-1))
+    common[row[starts]] = np.gcd.reduceat(n, starts)
+    n = (n // common[row]).astype(float)
+    place = pc.fill_null(pc.index_in(entries.field("pitch_type"), value_set=codes), -1).to_numpy()
+    counts = np.zeros((len(mixes), len(codes)))
+    counts[row[place >= 0], place[place >= 0]] = n[place >= 0]
+    pitchers = block.column("pitcher").to_numpy()
+    order = np.argsort(pitchers)
+    return pitchers[order], counts[order], np.bincount(row, n * n, len(mixes))[order]
+
+
+def _best_partners(k: int) -> Callable[[tuple, pa.Table, pa.Table], pa.Table]:
+    """Compares two blocks: each pitcher of the first with its ``k`` best partners of the second."""
+
+    def compare(key: tuple, block: pa.Table, partners: pa.Table) -> pa.Table:
+        season, first, second = key
+        if not (len(block) and len(partners)):  # hashing can leave a block without pitchers
+            return _PARTNERS.empty_table()
+        partners = partners.rename_columns([c.removeprefix("other_") for c in partners.column_names])
+        codes = pc.unique(partners.column("mix").combine_chunks().flatten().field("pitch_type"))
+        pitchers, counts, lengths = _matrix(block, codes)
+        others, other_counts, other_lengths = _matrix(partners, codes)
+        found = []
+        for start in range(0, len(pitchers), ROWS_AT_ONCE):
+            part = slice(start, start + ROWS_AT_ONCE)
+            alike = counts[part] @ other_counts.T
+            alike /= np.sqrt(lengths[part, None] * other_lengths)
+            row = np.arange(len(alike))
+            if first == second:
+                alike[row, start + row] = -1.0  # nobody is their own partner
+            for _ in range(min(k, len(others))):
+                best = alike.argmax(axis=1)  # the first of equals has the smallest id
+                found.append((pitchers[part], others[best], alike[row, best]))
+                alike[row, best] = -1.0
+        pitcher, other, similarity = (np.concatenate(c) for c in zip(*found, strict=True))
+        real = similarity >= 0
+        seasons = pa.repeat(season, int(real.sum()))
+        return pa.table([seasons, pitcher[real], other[real], similarity[real]], schema=_PARTNERS)
+
+    return compare
 
 
 def similar_pitchers(
     clean: DataFrame,
     k: int = DEFAULT_NEIGHBOURS,
-    window: int = DEFAULT_WINDOW,
     min_pitches: int = MIN_PITCHES,
+    block_pitchers: int = BLOCK_PITCHERS,
 ) -> DataFrame:
     """For each pitcher-season with enough pitches, its ``k`` most alike pitchers of
     the same season by cosine of usage shares (ties: smaller id)."""
-    # The mixes (one row per pitcher-season and code) feed every step below;
-    # writing them once keeps the pitches from being re-read by each branch.
-    entries = materialize(mix_entries(clean, min_pitches), "pitch-mixes")
-    vectors = _vectors(entries)
-    bounds = _bounds(vectors, k, max(window, k))
-
-    rarity = entries.groupBy("season", "pitch_type").agg(F.count(F.lit(1)).alias("_df"))
-    ranked = entries.join(rarity, ["season", "pitch_type"]).join(bounds, ["season", "pitcher"])
-    along = Window.partitionBy("season", "pitcher").orderBy("_df", "pitch_type").rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    before = F.coalesce(F.sum(F.col("w") * F.col("w")).over(along), F.lit(0.0))
-    remaining = F.sqrt(F.greatest(F.lit(1.0) - before, F.lit(0.0)))
-    prefix = (
-        ranked.withColumn("_remaining", remaining)
-        .where(F.col("_remaining") >= F.col("tau") - BOUND_SLACK)
-        .select("season", "pitcher", "pitch_type")
-    )
-    postings = entries.select(
-        "season", F.col("pitcher").alias("other_pitcher"), "pitch_type"
-    )
-    candidates = (
-        prefix.join(postings, ["season", "pitch_type"])
-        .where(F.col("pitcher") != F.col("other_pitcher"))
-        .select("season", "pitcher", "other_pitcher")
-        .distinct()
-    )
-    scored = _pairs_scored(candidates, vectors).select(
-        "season", "pitcher", "other_pitcher", "similarity"
-    )
-    scored = scored.unionByName(_zero_fill(vectors, scored, k))
-    top = Window.partitionBy("season", "pitcher").orderBy(
-        F.desc("similarity"), F.asc("other_pitcher")
-    )
+    # Both sides of the comparison read the mixes; written once, they are counted once.
+    mixes = materialize(pitch_mixes(clean, min_pitches), "pitch-mixes")
+    blocks = mixes.groupBy("season").agg(F.ceil(F.count(F.lit(1)) / block_pitchers).cast("int").alias("blocks"))
+    dealt = mixes.join(blocks, "season").withColumn("own", F.pmod(F.hash("pitcher"), "blocks"))
+    dealt = dealt.withColumn("met", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    partners = dealt.toDF(*[f"other_{c}" for c in dealt.columns])
+    scored = (
+        dealt.groupBy("season", "own", "met")
+        .cogroup(partners.groupBy("other_season", "other_met", "other_own"))
+        .applyInArrow(_best_partners(k), "season int, pitcher long, other_pitcher long, similarity double")
+    )
+    top = Window.partitionBy("season", "pitcher").orderBy(F.desc("similarity"), F.asc("other_pitcher"))
     return (
         scored.withColumn("rank", F.row_number().over(top))
         .where(F.col("rank") <= k)

@@ -35,3 +35,15 @@ def test_mixes_without_shared_codes_fill_with_smallest_ids(spark):
            for r in similarity.similar_pitchers(clean).collect()}
     assert [got[(1, k)] for k in range(1, 6)] == [(2, 0.0), (3, 0.0), (4, 0.0), (5, 0.0), (6, 0.0)]
     assert [got[(2, k)][0] for k in range(1, 6)] == [3, 7, 1, 4, 5]
+
+
+def test_equal_mixes_rank_by_id_across_blocks(spark):
+    """Equal shares are equally alike whatever the number of pitches and however blocks fall."""
+    rows = []
+    for p in range(1, 31):
+        rows += ([pitch(pitcher=p, pitch_type="FF")] * 2 + [pitch(pitcher=p, pitch_type="SL")]) * (20 + p % 3)
+    clean = cleaning.clean_pitches(raw_frame(spark, rows))
+    got = {(r["pitcher"], r["rank"]): (r["other_pitcher"], r["similarity"])
+           for r in similarity.similar_pitchers(clean, block_pitchers=4).collect()}
+    want = {(p, k + 1): (o, 1.0) for p in range(1, 31) for k, o in enumerate([o for o in range(1, 8) if o != p][:5])}
+    assert got == want
