@@ -29,6 +29,10 @@ def tasks(df) -> int:
     return df.rdd.getNumPartitions()
 
 
+def test_newest_versions(raw):
+    assert tasks(feed.newest_versions(feed.as_versions(raw))) > ROWS // 20
+
+
 def test_sorted_copy_reads_short_parts(spark, raw, tmp_path, monkeypatch):
     monkeypatch.setattr(session, "SORTED_READ_BYTES", 1000)
     name = "spark.sql.files.maxPartitionBytes"
