@@ -17,6 +17,7 @@ from pitchspark.functions import outcomes, sql_text
 from pitchspark.operators import filters
 from pitchspark.operators.sampling import first_levels, hash_level, row_hash
 from pitchspark.schema import KEYS
+from pitchspark.session import deal
 
 # Display cap of location points and the seed of the sample.
 DEFAULT_CAP = 1500
@@ -109,21 +110,22 @@ def adaptive_location_map(locations: DataFrame, most: int = CELL_PITCHES, keys=K
 
     Each type's map starts from cells of ``WIDEST_FEET``; one with more than ``most``
     pitches is split into four, and so on, ``HALVINGS`` times at most.  Pitches are counted
-    once, in the finest cells; the wider ones are sums of these.
+    once, in the finest cells; the wider ones are sums of these.  They are dealt out by
+    map, so every step works within a task.
     """
     finest = WIDEST_FEET / 2**HALVINGS
     what = F.col("description")
     group = (*keys, "pitch_type")
-    cells = (
-        locations.groupBy(
-            *group, *[F.floor(F.col(f"plate_{c}") / finest).cast("int").alias(f"cell_{c}") for c in ("x", "z")]
-        )
-        .agg(
-            F.count(F.lit(1)).alias("pitches"),
-            F.count_if(outcomes.is_swing(what)).alias("swings"),
-            F.count_if(outcomes.is_whiff(what)).alias("whiffs"),
-        )
-        .repartition(*group)
+    placed = locations.select(
+        *group,
+        *[F.floor(F.col(f"plate_{c}") / finest).cast("int").alias(f"cell_{c}") for c in ("x", "z")],
+        outcomes.is_swing(what).alias("is_swing"),
+        outcomes.is_whiff(what).alias("is_whiff"),
+    )
+    cells = deal(placed, *group).groupBy(*group, "cell_x", "cell_z").agg(
+        F.count(F.lit(1)).alias("pitches"),
+        F.count_if("is_swing").alias("swings"),
+        F.count_if("is_whiff").alias("whiffs"),
     )
     level = F.lit(HALVINGS)
     for wider in range(1, HALVINGS + 1):

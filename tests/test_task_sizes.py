@@ -33,6 +33,11 @@ def test_newest_versions(raw):
     assert tasks(feed.newest_versions(feed.as_versions(raw))) > ROWS // 20
 
 
+def test_location_maps(raw):
+    found = locations.adaptive_location_map(locations.pitch_locations(cleaning.clean_pitches(raw)))
+    assert tasks(found) > ROWS // 20
+
+
 def test_sorted_copy_reads_short_parts(spark, raw, tmp_path, monkeypatch):
     monkeypatch.setattr(session, "SORTED_READ_BYTES", 1000)
     name = "spark.sql.files.maxPartitionBytes"
