@@ -38,6 +38,14 @@ def test_location_maps(raw):
     assert tasks(found) > ROWS // 20
 
 
+def test_stored_deliveries(spark, raw, tmp_path):
+    store = RawPitchStore(spark, str(tmp_path / "store"))
+    store.upsert(as_feed(raw).union(as_feed(raw)), 0)
+    files = list((tmp_path / "store/deltas/batch_id=0").glob("*/*.parquet"))
+    assert len(files) > 20
+    assert spark.read.parquet(store.delta_path).count() == ROWS
+
+
 def test_sorted_copy_reads_short_parts(spark, raw, tmp_path, monkeypatch):
     monkeypatch.setattr(session, "SORTED_READ_BYTES", 1000)
     name = "spark.sql.files.maxPartitionBytes"
