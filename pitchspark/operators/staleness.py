@@ -21,6 +21,7 @@ from pitchspark.functions.rounding import pct
 from pitchspark.operators import cleaning, feed as feed_rows, quality
 from pitchspark.plans.requests import HAND_SIDES, keeps, request_side
 from pitchspark.schema import ANALYSIS_COLUMNS, CLEAN_COLUMNS, KEYS, MEASUREMENTS, PITCH_KEY, RAW_COLUMNS
+from pitchspark.session import deal
 
 # The shortest spans last 2**32 microseconds; 2**20 of them reach from 1970 to 2112.
 SHORTEST_BITS = 32
@@ -47,8 +48,10 @@ def outdated_states(raw: DataFrame, feed: DataFrame) -> DataFrame:
     Times are in microseconds, 0 for ever before.  ``old`` and ``new`` are the pitch's
     clean columns then and now, null while it was unknown or not clean.
     """
-    exported = raw.join(feed.select(*PITCH_KEY).distinct(), list(PITCH_KEY), "left_semi")
+    exported = deal(raw, *PITCH_KEY).join(feed.select(*PITCH_KEY).distinct(), list(PITCH_KEY), "left_semi")
     versions = feed_rows.as_versions(exported).unionByName(feed_rows.feed_versions(feed))
+    # A delivered pitch has about one exported version; all steps below work pitch by pitch.
+    versions = deal(versions, *PITCH_KEY, rows=2 * feed.count())
     at = F.coalesce(F.unix_micros("_received_at"), F.lit(0))
     states = cleaning.with_reject_reason(versions)
     states = states.select(*PITCH_KEY, at.alias("at"), F.coalesce("_feed_seq", F.lit(-1)).alias("seq"), _clean_state(states).alias("state"))

@@ -38,6 +38,10 @@ def test_location_maps(raw):
     assert tasks(found) > ROWS // 20
 
 
+def test_outdated_states(raw):
+    assert tasks(staleness.outdated_states(raw, as_feed(raw))) > ROWS // 20
+
+
 def test_stored_deliveries(spark, raw, tmp_path):
     store = RawPitchStore(spark, str(tmp_path / "store"))
     store.upsert(as_feed(raw).union(as_feed(raw)), 0)
