@@ -15,11 +15,12 @@ from pitchspark.functions import dates, outcomes, sql_text
 from pitchspark.functions.rounding import exact_sum, mean_from_parts, pct
 from pitchspark.operators.cleaning import clean_pitches
 from pitchspark.schema import KEYS, PITCH_KEY
+from pitchspark.session import deal
 
 
 def _by_game(raw: DataFrame) -> DataFrame:
     """Each pitch once, all pitches of a game in one partition."""
-    return raw.repartition("game_pk").dropDuplicates(list(PITCH_KEY))
+    return deal(raw, "game_pk").dropDuplicates(list(PITCH_KEY))
 
 
 def pitch_sequencing(raw: DataFrame) -> DataFrame:

@@ -33,6 +33,10 @@ def test_newest_versions(raw):
     assert tasks(feed.newest_versions(feed.as_versions(raw))) > ROWS // 20
 
 
+def test_pitches_of_a_game(raw):
+    assert tasks(at_bats._by_game(raw)) > ROWS // 20
+
+
 def test_location_maps(raw):
     found = locations.adaptive_location_map(locations.pitch_locations(cleaning.clean_pitches(raw)))
     assert tasks(found) > ROWS // 20
