@@ -66,20 +66,20 @@ def rate_intervals(clean: DataFrame) -> DataFrame:
         F.count_if(two).alias("two_strike"),
     )
     seed = F.shiftrightunsigned(F.xxhash64("pitcher", "game_date"), 1).alias("seed")
-    seasons = days.groupBy(*KEYS).agg(F.collect_list(F.struct("pitch_type", seed, *_PARTS)).alias("days"))
-    kind = pa.list_(pa.struct([("pitch_type", pa.string()), *[(e, pa.float64()) for e in _ENDS]]))
+    kinds = pa.schema([("pitcher", pa.int64()), ("season", pa.int32()), ("pitch_type", pa.string()), *[(e, pa.float64()) for e in _ENDS]])
 
-    def run(batches):
-        for batch in batches:
-            found = pa.array([_intervals(d) for d in batch.column("days").to_pylist()], kind)
-            yield pa.RecordBatch.from_arrays([*[batch.column(k) for k in KEYS], found], [*KEYS, "found"])
+    def run(key: tuple, rows: pa.Table) -> pa.Table:
+        own = dict(zip(KEYS, (k.as_py() for k in key), strict=True))
+        return pa.Table.from_pylist([own | found for found in _intervals(rows.to_pylist())], kinds)
 
-    ends = ",".join(f"{e}:double" for e in _ENDS)
-    intervals = seasons.mapInArrow(run, f"pitcher long, season int, found array<struct<pitch_type:string,{ends}>>")
+    # One pitcher-season at a time is in a Python process, however many there are.
+    ends = ", ".join(f"{e} double" for e in _ENDS)
+    seasons = days.select(*KEYS, "pitch_type", seed, *_PARTS).groupBy(*KEYS)
+    intervals = seasons.applyInArrow(run, f"pitcher long, season int, pitch_type string, {ends}")
     rates = days.groupBy(*KEYS, "pitch_type").agg(
         pct(F.sum("whiffs"), F.sum("swings")).alias("whiff_rate"),
         pct(F.sum("strikeouts"), F.sum("two_strike")).alias("put_away_rate"),
     )
-    return rates.join(intervals.select(*KEYS, F.inline("found")), [*KEYS, "pitch_type"]).select(
+    return rates.join(intervals, [*KEYS, "pitch_type"]).select(
         *KEYS, "pitch_type", "whiff_rate", "whiff_low", "whiff_high", "put_away_rate", "put_away_low", "put_away_high"
     )

@@ -54,6 +54,11 @@ def test_stored_deliveries(spark, raw, tmp_path):
     assert spark.read.parquet(store.delta_path).count() == ROWS
 
 
+def test_interval_draws_see_one_pitcher_season_at_a_time(raw):
+    plan = intervals.rate_intervals(cleaning.clean_pitches(raw))._jdf.queryExecution().toString()
+    assert "FlatMapGroupsInArrow" in plan and "collect_list" not in plan
+
+
 def test_sorted_copy_reads_short_parts(spark, raw, tmp_path, monkeypatch):
     monkeypatch.setattr(session, "SORTED_READ_BYTES", 1000)
     name = "spark.sql.files.maxPartitionBytes"
